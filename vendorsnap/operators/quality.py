@@ -297,3 +297,147 @@ def int_or_blank_job(spark, root):
 
     values = _long(spark, root).select(F.col("worldClassPatentsInTechnology").alias("value")).distinct()
     return values.select("value", int_or_blank("value").alias("text"))
+
+
+# ---- reference SQL (DuckDB over the same tables) -------------------------------------------------
+
+_LISTED_SQL = ", ".join(f"'{v}'" for v in LISTED_VENDORS)
+
+FILTER_VENDOR_SQL = "SELECT * FROM tech_stats WHERE vendor = 'TechTrendLithiumBatteries'"
+
+PROJECT_DETAIL_COLUMNS_SQL = """
+SELECT cutoff, vendor, entityId, technologyName, technologyCode, totalPatentsInTechnology,
+       worldClassPatentsInTechnology, specialisation
+FROM tech_stats
+"""
+
+DISTINCT_ROWS_SQL = """
+SELECT DISTINCT cutoff, vendor, entityId, owner, totalPatents, environment, environmentWorldClass
+FROM tech_stats
+"""
+
+UNION_DISTINCT_SQL = f"SELECT DISTINCT * FROM tech_stats WHERE vendor IN ({_LISTED_SQL})"
+
+LATE_DELIVERIES_SQL = """
+SELECT cutoff, vendor, entityId, technologyName, batch_id, delivered_at,
+       CAST(date_diff('day', cutoff, CAST(delivered_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS lag_days
+FROM tech_stats
+WHERE epoch(delivered_at) >= epoch(CAST(cutoff AS TIMESTAMP)) + 5 * 86400
+"""
+
+STRAY_CUTOFFS_SQL = """
+SELECT cutoff, vendor, count(*) AS rows, count(DISTINCT entityId) AS entities
+FROM tech_stats
+WHERE cutoff NOT IN (SELECT cutoff FROM run_grid)
+GROUP BY cutoff, vendor
+"""
+
+UNLISTED_VENDOR_ROWS_SQL = f"""
+SELECT vendor, cutoff, count(*) AS rows, count(DISTINCT entityId) AS entities
+FROM tech_stats
+WHERE vendor NOT IN ({_LISTED_SQL})
+GROUP BY vendor, cutoff
+"""
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT cutoff, vendor, '{c}' AS "column", count(*) AS rows,
+       count(*) - count({c}) AS nulls,
+       {f'count(*) FILTER (WHERE isnan({c}))' if c in DOUBLE_COLUMNS else 'CAST(0 AS BIGINT)'} AS nans,
+       {f"count(*) FILTER (WHERE lower({c}) IN ('nan', 'none', 'null', ''))" if c in TEXT_COLUMNS else 'CAST(0 AS BIGINT)'} AS tokens
+FROM tech_stats GROUP BY cutoff, vendor"""
+    for c in PROFILED_COLUMNS
+)
+
+OWNER_CONFLICTS_SQL = """
+SELECT cutoff, vendor, entityId, list_sort(list(DISTINCT owner), 'ASC', 'NULLS FIRST') AS owners
+FROM tech_stats
+WHERE entityId IS NOT NULL
+GROUP BY cutoff, vendor, entityId
+HAVING count(DISTINCT owner) + max(CASE WHEN owner IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+RESTATEMENTS_SQL = """
+WITH g AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY cutoff, vendor, entityId, technologyName
+                            ORDER BY delivered_at, batch_id, totalPatentsInTechnology NULLS FIRST) AS first_rank,
+         row_number() OVER (PARTITION BY cutoff, vendor, entityId, technologyName
+                            ORDER BY delivered_at DESC, batch_id DESC, totalPatentsInTechnology DESC NULLS LAST) AS last_rank
+  FROM tech_stats WHERE entityId IS NOT NULL
+)
+SELECT cutoff, vendor, entityId, technologyName,
+       count(DISTINCT {'o': owner, 'tp': totalPatents, 'e': environment, 'ew': environmentWorldClass,
+                       'c': technologyCode, 't': totalPatentsInTechnology,
+                       'w': worldClassPatentsInTechnology, 's': specialisation}) AS versions,
+       min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at,
+       max(CASE WHEN first_rank = 1 THEN totalPatentsInTechnology END) AS first_total,
+       max(CASE WHEN last_rank = 1 THEN totalPatentsInTechnology END) AS last_total
+FROM g
+GROUP BY cutoff, vendor, entityId, technologyName
+HAVING versions >= 2
+"""
+
+VENDOR_OVERLAP_MATRIX_SQL = f"""
+SELECT cutoff, vendors, count(*) AS entities
+FROM (
+  SELECT cutoff, entityId, list_sort(list(DISTINCT vendor)) AS vendors
+  FROM tech_stats
+  WHERE vendor IN ({_LISTED_SQL}) AND entityId IS NOT NULL
+  GROUP BY cutoff, entityId
+)
+GROUP BY cutoff, vendors
+"""
+
+_FIRST_ROW_ORDER_SQL = (
+    "delivered_at, batch_id, owner NULLS FIRST, totalPatents NULLS FIRST, environment NULLS FIRST, "
+    "environmentWorldClass NULLS FIRST, technologyName NULLS FIRST, technologyCode NULLS FIRST, "
+    "totalPatentsInTechnology NULLS FIRST, worldClassPatentsInTechnology NULLS FIRST, specialisation NULLS FIRST"
+)
+
+DEDUP_FIRST_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY cutoff, vendor, entityId ORDER BY {_FIRST_ROW_ORDER_SQL}) AS rn
+  FROM tech_stats WHERE entityId IS NOT NULL
+) WHERE rn = 1
+"""
+
+NUMBER_OCCURRENCES_SQL = """
+SELECT cutoff, vendor, entityId, technologyName, technologyCode, totalPatentsInTechnology,
+       worldClassPatentsInTechnology, specialisation, delivered_at, batch_id,
+       CAST(row_number() OVER (
+         PARTITION BY cutoff, vendor, entityId, technologyName
+         ORDER BY technologyCode NULLS FIRST, totalPatentsInTechnology NULLS FIRST,
+                  worldClassPatentsInTechnology NULLS FIRST, specialisation NULLS FIRST,
+                  delivered_at NULLS FIRST, batch_id NULLS FIRST) AS INTEGER) AS occurrence
+FROM tech_stats WHERE entityId IS NOT NULL
+"""
+
+INT_OR_BLANK_SQL = """
+SELECT value,
+       CASE WHEN value IS NULL OR isnan(value) OR isinf(value) THEN ''
+            ELSE CAST(CAST(trunc(value) AS BIGINT) AS VARCHAR) END AS text
+FROM (SELECT DISTINCT worldClassPatentsInTechnology AS value FROM tech_stats)
+"""
+
+BLANK_NULL_TOKENS_SQL = """
+SELECT value, CASE WHEN lower(value) IN ('nan', 'none') THEN '' ELSE value END AS cleaned
+FROM (SELECT technologyName AS value FROM tech_stats UNION SELECT technologyCode FROM tech_stats)
+WHERE value IS NOT NULL
+"""
+
+FILL_BLANK_SQL = "SELECT owner, coalesce(owner, '') AS filled FROM (SELECT DISTINCT owner FROM tech_stats)"
+
+ATTRIBUTE_HISTORY_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY cutoff, vendor, entityId ORDER BY {_FIRST_ROW_ORDER_SQL}) AS rn
+    FROM tech_stats
+    WHERE entityId IS NOT NULL AND vendor IN ({_LISTED_SQL}) AND cutoff IN (SELECT cutoff FROM run_grid)
+  ) WHERE rn = 1
+)
+SELECT vendor, entityId, cutoff, totalPatents,
+       lag(cutoff) OVER w AS previous_cutoff,
+       totalPatents - lag(totalPatents) OVER w AS change
+FROM kept
+WINDOW w AS (PARTITION BY vendor, entityId ORDER BY cutoff)
+"""

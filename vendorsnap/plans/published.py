@@ -285,3 +285,30 @@ def date_key_job(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "run_grid").select("index_symbol", "cutoff", date_key("cutoff").alias("date_key"))
 
 
+
+
+# ---- reference SQL (DuckDB over the same tables) -------------------------------------------------
+
+DATE_KEY_SQL = """
+SELECT index_symbol, cutoff,
+       CAST(year(cutoff) * 10000 + month(cutoff) * 100 + day(cutoff) AS INTEGER) AS date_key
+FROM run_grid
+"""
+
+EXTRACT_COVERAGE_SQL = """
+WITH files AS (
+  SELECT DISTINCT file_name,
+         regexp_extract(file_name, '(?:^|/)universe/([^/]+)/([0-9]{8})/[^/]+$', 1) AS index_symbol,
+         CAST(strptime(regexp_extract(file_name, '(?:^|/)universe/([^/]+)/([0-9]{8})/[^/]+$', 2), '%Y%m%d') AS DATE) AS cutoff
+  FROM extract_lines
+), have AS (
+  SELECT index_symbol, cutoff, count(DISTINCT file_name) AS pages FROM files GROUP BY index_symbol, cutoff
+)
+SELECT g.index_symbol, g.cutoff, 'no_extract' AS finding, CAST(0 AS BIGINT) AS pages
+FROM (SELECT DISTINCT index_symbol, cutoff FROM run_grid) g
+WHERE NOT EXISTS (SELECT 1 FROM have h WHERE h.index_symbol = g.index_symbol AND h.cutoff = g.cutoff)
+UNION ALL
+SELECT h.index_symbol, h.cutoff, 'not_in_grid', h.pages
+FROM have h
+WHERE NOT EXISTS (SELECT 1 FROM run_grid g WHERE h.index_symbol = g.index_symbol AND h.cutoff = g.cutoff)
+"""

@@ -73,3 +73,23 @@ def sql_template_cutoff_job(spark: SparkSession, root: str, cutoff: str = "2024-
     read_table(spark, root, "tech_stats").createOrReplaceTempView("vendor_deliveries")
     register_vendor_rows_function(spark)
     return spark.sql((SQL_DIR / "vendor_rows_at_cutoff.sql").read_text(), args={"cutoff_key": key}).select(*LONG_COLUMNS)
+
+
+# ---- reference SQL (DuckDB over the same tables) -------------------------------------------------
+
+SNAPSHOT_AT_SQL = """
+SELECT * EXCLUDE (vendor) FROM tech_stats
+WHERE cutoff = DATE '2024-12-31' AND vendor = 'TechTrendMetaverse'
+"""
+
+TAG_VENDOR_SQL = """
+SELECT * FROM tech_stats
+WHERE cutoff = DATE '2024-12-31'
+  AND vendor IN ('TechTrendEnergyPatent', 'TechTrendLithiumBatteries', 'TechTrendMetaverse')
+"""
+
+SQL_TEMPLATE_CUTOFF_SQL = """
+SELECT DISTINCT * FROM tech_stats
+WHERE cutoff = DATE '2024-12-31'
+  AND vendor IN ('TechTrendEnergyPatent', 'TechTrendLithiumBatteries', 'TechTrendMetaverse')
+"""

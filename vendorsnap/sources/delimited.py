@@ -19,9 +19,13 @@ _QUOTED_INNER = r'(?s)^"(.*)"$'
 
 
 def field_pattern(sep: str) -> str:
-    """Regular expression matching one field (group 1) preceded by the start of line or `sep`."""
+    """Regular expression matching `sep` followed by one field (group 1).
+
+    Every match starts with a separator, so no match is empty and a leading
+    empty field is not skipped; the line is split with a separator put in front.
+    """
     s = re.escape(sep)
-    return rf'(?:^|{s})("(?:[^"]|"")*"(?={s}|\z)|[^{s}]*)'
+    return rf'{s}("(?:[^"]|"")*"(?={s}|\z)|[^{s}]*)'
 
 
 def split_delimited(line: Column | str, sep: str = "|") -> Column:
@@ -30,14 +34,15 @@ def split_delimited(line: Column | str, sep: str = "|") -> Column:
     Empty fields are ''; nothing is trimmed or retyped.  An empty line has no fields.
     """
     line = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(line, F.lit(field_pattern(sep)), 1)
-    return F.transform(
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(field_pattern(sep)), 1)
+    fields = F.transform(
         raw,
         lambda x: F.when(
             x.rlike(_QUOTED_FULL),
             F.regexp_replace(F.regexp_extract(x, _QUOTED_INNER, 1), '""', '"'),
         ).otherwise(x),
     )
+    return F.when(line == "", F.array().cast("array<string>")).otherwise(fields)
 
 
 def bind_to_headers(lines: DataFrame, sep: str) -> DataFrame:

@@ -40,10 +40,19 @@ def raw_detail() -> Column:
     return F.struct(*[F.col(f) for f in DETAIL_FIELDS])
 
 
-def records_to_json(c: Column | str) -> Column:
-    """Serialise a list of records as a JSON array; null fields are written as null."""
+def records_to_json(c: Column | str, double_fields: tuple[str, ...] = ("specialisation",)) -> Column:
+    """Serialise a list of records as a JSON array; null fields are written as null.
+
+    Spark writes non-finite doubles as the strings "NaN" / "Infinity"; for the
+    given double fields they are unquoted (NaN, Infinity, -Infinity) so that JSON
+    readers that accept them, Spark's and Python's included, read numbers back.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.to_json(c, {"ignoreNullFields": "false"})
+    text = F.to_json(c, {"ignoreNullFields": "false"})
+    if double_fields:
+        names = "|".join(double_fields)
+        text = F.regexp_replace(text, rf'"({names})":"(NaN|-?Infinity)"', '"$1":$2')
+    return text
 
 
 def parse_records(text: Column | str, fields: tuple[str, ...] = DETAIL_FIELDS) -> Column:

@@ -28,13 +28,7 @@ from vendorsnap.functions.records import parse_records, typed_detail
 from vendorsnap.functions.scalars import date_key, is_finite, to_numeric
 from vendorsnap.operators.reshape import number_occurrences
 from vendorsnap.plans.snapshot import as_date
-from vendorsnap.sources.extract import (
-    bind_pages,
-    expected_header,
-    header_vendors,
-    pages,
-    value_of,
-)
+from vendorsnap.sources.extract import expected_header, header_vendors, value_of
 from vendorsnap.sources.tables import listed_vendor_runs, read_table
 from vendorsnap.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -74,13 +68,37 @@ def _runs_semi(df: DataFrame, runs: DataFrame) -> DataFrame:
     return df.join(F.broadcast(runs.select(*RUN_KEYS).distinct()), RUN_KEYS, "left_semi")
 
 
+def split_run_lines(extract_lines: DataFrame, runs: DataFrame, materialized: bool = True) -> DataFrame:
+    """Lines of the grid runs' pages split into fields once, with index_symbol and cutoff.
+
+    Published extracts are small next to the deliveries (one line per index
+    member and run), and a reconciliation reads them several times, so the split
+    lines are stored once in the shared checkpoint folder.
+    """
+    from vendorsnap.session import materialize
+    from vendorsnap.sources.delimited import split_delimited
+    from vendorsnap.sources.extract import with_run
+
+    split = with_run(
+        extract_lines.select("file_name", "line_no", "line", split_delimited("line", "|").alias("fields"))
+    )
+    split = _runs_semi(split, runs)
+    return materialize(split) if materialized else split
+
+
 def reconciliation(
-    long_df: DataFrame, extract_lines: DataFrame, runs: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC
+    long_df: DataFrame, extract_lines: DataFrame, runs: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC,
+    materialized: bool = True,
 ) -> Reconciliation:
     """Build the published and source record tables for every run in `runs`."""
     run_vendors = listed_vendor_runs(runs)
-    bound = _runs_semi(bind_pages(extract_lines), runs)
-    run_pages = _runs_semi(pages(extract_lines), runs)
+    split = split_run_lines(extract_lines, runs, materialized)
+    run_pages = split.where(F.col("line_no") == 0).select("file_name", *RUN_KEYS, F.col("fields").alias("header"))
+    bound = (
+        split.where(F.col("line_no") > 0)
+        .join(run_pages.select("file_name", "header"), "file_name")
+        .withColumn("well_formed", F.size("fields") == F.size("header"))
+    )
     lines = bound.where("well_formed").select(
         "file_name", "line_no", *RUN_KEYS, value_of(spec.published_key).alias("internalId"), "header", "fields", "line"
     )
@@ -101,11 +119,16 @@ def reconciliation(
         )
     )
 
-    # Shared entities: published keys with listed-vendor rows at the run's cutoff.
+    # Deliveries of published keys only, each exact repeat once.  Entities in no
+    # index never pass the semi-join, however many rows they hold.  Both the shared
+    # keys and the source records read this one distinct, so the deliveries are
+    # scanned and shuffled once.
     pub_keys = lines.select(*RUN_KEYS, F.col("internalId").alias(spec.key)).distinct()
-    deliveries = long_df.where(
-        F.col(spec.vendor_col).isin(*spec.vendors) & F.col(spec.key).isNotNull()
-    ).join(pub_keys.select("cutoff", spec.key).distinct(), ["cutoff", spec.key], "left_semi")
+    deliveries = (
+        long_df.where(F.col(spec.vendor_col).isin(*spec.vendors) & F.col(spec.key).isNotNull())
+        .join(pub_keys.select("cutoff", spec.key).distinct(), ["cutoff", spec.key], "left_semi")
+        .distinct()
+    )
     src_keys = deliveries.select("cutoff", spec.key).distinct()
     shared = pub_keys.join(src_keys, ["cutoff", spec.key]).select(*RUN_KEYS, spec.key)
 
@@ -126,10 +149,9 @@ def reconciliation(
         to_numeric("specialisation").alias("ratio"),
     )
 
-    # Source records of shared entities for the run's vendors; exact repeats once.
-    source_rows = deliveries.join(shared.select("cutoff", spec.key).distinct(), ["cutoff", spec.key], "left_semi").distinct()
+    # Source records of shared entities for the run's vendors.
     targets = shared.join(F.broadcast(run_vendors), RUN_KEYS)
-    src = source_rows.select("cutoff", spec.key, spec.vendor_col, typed_detail().alias("d")).join(
+    src = deliveries.select("cutoff", spec.key, spec.vendor_col, typed_detail().alias("d")).join(
         targets, ["cutoff", spec.key, "vendor"]
     )
     src_records = src.select(

@@ -66,14 +66,28 @@ def wide_columns(spec: SnapshotSpec = DEFAULT_SPEC, details: bool = True) -> lis
     return cols
 
 
-def wide_snapshot(long_df: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+def wide_snapshot(long_df: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, by_range: bool = False) -> DataFrame:
     """One row per (cutoff, entity) with every listed vendor's attributes and detail list.
 
     A vendor without rows for the entity gives null in all its columns.  Detail
     lists keep non-identical duplicates and are sorted, so the result does not
     depend on arrival order.
+
+    Rows are hash-partitioned by (cutoff, entity) once; that partitioning already
+    satisfies both the removal of exact repeats and the per-entity aggregate, so
+    the whole snapshot costs a single shuffle.  An entity's detail list is one
+    output cell, so its rows meet in one task in any plan.
+
+    With `by_range` the partitioning is by ranges of (cutoff, entity) instead of
+    hashes, so each task holds few cutoffs and a table written partitioned by
+    cutoff gets about one file per task rather than one per task and cutoff.
     """
-    rows = usable_rows(long_df, spec)
+    rows = long_df.where(F.col(spec.vendor_col).isin(*spec.vendors) & F.col(spec.key).isNotNull())
+    if by_range:
+        rows = rows.repartitionByRange("cutoff", spec.key)
+    else:
+        rows = rows.repartition("cutoff", spec.key)
+    rows = rows.distinct()
     grouped = rows.groupBy("cutoff", spec.key).agg(*vendor_aggregates(spec))
     return grouped.select("cutoff", spec.key, *wide_columns(spec))
 
@@ -137,7 +151,7 @@ def wide_snapshot_job(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTO
 
 def wide_snapshot_history(long_df: DataFrame, runs: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
     """Wide snapshot of every run-grid cutoff in one plan; other cutoffs are ignored."""
-    return wide_snapshot(at_grid_cutoffs(long_df, runs), spec)
+    return wide_snapshot(at_grid_cutoffs(long_df, runs), spec, by_range=True)
 
 
 def write_partitioned_by_cutoff(df: DataFrame, path: str) -> None:

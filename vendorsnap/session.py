@@ -41,10 +41,22 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="vendorsnap-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Write `df` once to the shared checkpoint folder and continue from the stored copy.
+
+    Used for small intermediate tables that a plan reads several times: the
+    lineage is cut, every later use reads the stored files, and a lost executor
+    never forces the table to be recomputed.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared storage root for one job run."""
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

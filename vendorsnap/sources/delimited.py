@@ -14,7 +14,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_QUOTED_FULL = r'(?s)^"(?:[^"]|"")*"$'
+# Quoted fields are matched in "unrolled" form with possessive quantifiers: the
+# loop runs once per doubled quote instead of once per character, so very long
+# cells do not exhaust the regular-expression engine's stack.
+_QUOTED_FULL = r'^"[^"]*+(?:""[^"]*+)*+"$'
 _QUOTED_INNER = r'(?s)^"(.*)"$'
 
 
@@ -25,7 +28,7 @@ def field_pattern(sep: str) -> str:
     empty field is not skipped; the line is split with a separator put in front.
     """
     s = re.escape(sep)
-    return rf'{s}("(?:[^"]|"")*"(?={s}|\z)|[^{s}]*)'
+    return rf'{s}("[^"]*+(?:""[^"]*+)*+"(?={s}|\z)|[^{s}]*+)'
 
 
 def split_delimited(line: Column | str, sep: str = "|") -> Column:

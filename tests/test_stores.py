@@ -133,3 +133,22 @@ def test_extract_stream_verdicts_equal_history(spark, sf0001, scratch):
                                  f"{scratch}/store", f"{scratch}/ck")
     history = R.reconcile_history(long_df, lines, runs).where("extract_found")
     assert_same(rows_of(result), rows_of(history), "stream verdicts")
+
+
+def test_snapshot_as_of_matches_brute_force(spark, odd):
+    import datetime as dt
+
+    day = dt.date(2023, 6, 30)
+    limit = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
+    rows = [r for r in brute.table(odd, "tech_stats")
+            if r["entityId"] is not None and r["cutoff"] <= day and r["delivered_at"] < limit]
+    latest_cutoff = {}
+    for r in rows:
+        k = (r["vendor"], r["entityId"])
+        latest_cutoff[k] = max(latest_cutoff.get(k, r["cutoff"]), r["cutoff"])
+    current = [r for r in rows if r["cutoff"] == latest_cutoff[(r["vendor"], r["entityId"])]]
+    from tests.helpers import norm
+
+    expected = [(norm(day), *[norm(x) for x in r]) for r in brute_latest(current)]
+    got = I.snapshot_as_of(read_table(spark, odd, "tech_stats"), day)
+    assert_same(rows_of(got), expected, "snapshot_as_of")

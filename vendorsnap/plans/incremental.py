@@ -165,3 +165,34 @@ def reconcile_history_incremental_job(spark: SparkSession, root: str, store: str
         spark, store or fresh_dir(spark, "verdict_store"), read_table(spark, root, "tech_stats"),
         read_table(spark, root, "extract_lines"), read_table(spark, root, "run_grid"),
     )
+
+
+# ---- snapshot as known at a point in time ---------------------------------------------------------
+
+
+def snapshot_as_of(deliveries: DataFrame, as_of) -> DataFrame:
+    """The vendor snapshot valid on date `as_of`, as known from what had been delivered by then.
+
+    Only rows delivered before 00:00 UTC of the next day count.  For each
+    (vendor, entity) the latest cutoff on or before `as_of` that has such rows is
+    chosen, and within it each technology grain keeps its latest delivered state
+    (greatest delivered_at, batch_id).  The chosen cutoff per (vendor, entity) is
+    one partial aggregate, joined back on (vendor, entity, cutoff); no window over
+    an entity's whole history is needed, so a large entity costs one aggregate row.
+    """
+    from vendorsnap.functions.scalars import utc_midnight_seconds
+    from vendorsnap.plans.snapshot import as_date
+
+    day = as_date(as_of)
+    known = deliveries.where(
+        F.col("entityId").isNotNull()
+        & (F.col("cutoff") <= F.lit(day))
+        & (F.unix_seconds("delivered_at") < utc_midnight_seconds(F.date_add(F.lit(day), 1)))
+    )
+    chosen = known.groupBy("vendor", "entityId").agg(F.max("cutoff").alias("cutoff"))
+    current = known.join(chosen, ["vendor", "entityId", "cutoff"], "left_semi")
+    return latest_per_grain(current).withColumn("as_of", F.lit(day)).select("as_of", *LONG_COLUMNS)
+
+
+def snapshot_as_of_job(spark: SparkSession, root: str, as_of: str = "2023-06-30") -> DataFrame:
+    return snapshot_as_of(read_table(spark, root, "tech_stats"), as_of)

@@ -21,12 +21,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendorsnap.functions.records import parse_records, typed_detail
 from vendorsnap.functions.scalars import date_key, is_finite, to_numeric
-from vendorsnap.operators.reshape import number_occurrences
 from vendorsnap.plans.snapshot import as_date
 from vendorsnap.sources.extract import expected_header, header_vendors, value_of
 from vendorsnap.sources.tables import listed_vendor_runs, read_table
@@ -175,32 +174,67 @@ def numbers_equal(a: Column, b: Column, rtol: float, atol: float) -> Column:
     return F.coalesce((a.isNull() & b.isNull()) | (a == b) | close, F.lit(False))
 
 
-def _numbered(records: DataFrame, prefix: str) -> DataFrame:
-    keyed = records.withColumn("name_key", F.coalesce("name", F.lit(""))).withColumn(
-        "name_null", F.col("name").isNull()
-    )
-    numbered = number_occurrences(
-        keyed,
-        RECORD_KEYS + ["name_key", "name_null"],
-        [F.col("code").asc_nulls_first(), F.col("total").asc_nulls_first(),
-         F.col("world_class").asc_nulls_first(), F.col("ratio").asc_nulls_first()],
-    )
-    return numbered.select(
-        *RECORD_KEYS,
-        "name_key",
-        "name_null",
+_VALUE_COLS = ("name", "code", "world_class", "total", "ratio")
+_PAIR_KEYS = RECORD_KEYS + ["name_key", "name_null"]
+
+
+def _stacked(rec: Reconciliation) -> DataFrame:
+    """Both sides' records in one table with a side flag and a null-safe name key."""
+    def side(df: DataFrame, published: bool) -> DataFrame:
+        return df.select(
+            *RECORD_KEYS,
+            F.coalesce("name", F.lit("")).alias("name_key"),
+            F.col("name").isNull().alias("name_null"),
+            F.lit(published).alias("is_published"),
+            *_VALUE_COLS,
+        )
+
+    return side(rec.published_records, True).unionByName(side(rec.source_records, False))
+
+
+def numbered_pairs(rec: Reconciliation) -> DataFrame:
+    """Pair records of equal (run, entity, vendor, name) by their position in field order.
+
+    Both sides are numbered by one window partitioned by the record key and
+    ordered by side, then by the other fields: published records get 1..p and
+    source records p+1..p+s, so subtracting p gives each side its own
+    occurrence.  The pairing aggregate is keyed by (record key, occurrence),
+    which the window's partitioning already satisfies, so numbering and pairing
+    cost a single shuffle.
+    """
+    w = Window.partitionBy(*_PAIR_KEYS)
+    ordered = w.orderBy(
+        F.col("is_published").desc(),
+        F.col("code").asc_nulls_first(),
+        F.col("total").asc_nulls_first(),
+        F.col("world_class").asc_nulls_first(),
+        F.col("ratio").asc_nulls_first(),
+    )
+    stacked = _stacked(rec)
+    n_published = F.sum(F.col("is_published").cast("int")).over(w)
+    rn = F.row_number().over(ordered)
+    numbered = stacked.withColumn(
+        "occurrence", F.when(F.col("is_published"), rn).otherwise(rn - n_published)
+    )
+    values = F.struct(*[F.col(c) for c in _VALUE_COLS])
+    paired = numbered.groupBy(*_PAIR_KEYS, "occurrence").agg(
+        F.max(F.when(F.col("is_published"), values)).alias("p"),
+        F.max(F.when(~F.col("is_published"), values)).alias("s"),
+    )
+    return paired.select(
+        *_PAIR_KEYS,
         "occurrence",
-        F.lit(True).alias(prefix + "present"),
-        *[F.col(c).alias(prefix + c) for c in ("name", "code", "world_class", "total", "ratio")],
+        F.col("p").isNotNull().alias("p_present"),
+        F.col("s").isNotNull().alias("s_present"),
+        *[F.col("p")[c].alias("p_" + c) for c in _VALUE_COLS],
+        *[F.col("s")[c].alias("s_" + c) for c in _VALUE_COLS],
     )
 
 
 def pair_records(rec: Reconciliation, rtol: float = 1e-5, atol: float = 1e-8) -> DataFrame:
     """One row per paired or one-sided record with its status and the unequal fields."""
-    p = _numbered(rec.published_records, "p_")
-    s = _numbered(rec.source_records, "s_")
-    joined = p.join(s, RECORD_KEYS + ["name_key", "name_null", "occurrence"], "full")
-    both = F.col("p_present").isNotNull() & F.col("s_present").isNotNull()
+    joined = numbered_pairs(rec)
+    both = F.col("p_present") & F.col("s_present")
     eq = {
         "technologyName": F.lit(True),
         "technologyCode": F.col("p_code").eqNullSafe(F.col("s_code")),
@@ -210,8 +244,8 @@ def pair_records(rec: Reconciliation, rtol: float = 1e-5, atol: float = 1e-8) ->
     }
     all_eq = eq["technologyCode"] & eq["worldClassPatentsInTechnology"] & eq["totalPatentsInTechnology"] & eq["specialisation"]
     status = (
-        F.when(F.col("s_present").isNull(), F.lit("only_published"))
-        .when(F.col("p_present").isNull(), F.lit("only_source"))
+        F.when(~F.col("s_present"), F.lit("only_published"))
+        .when(~F.col("p_present"), F.lit("only_source"))
         .when(all_eq, F.lit("match"))
         .otherwise(F.lit("mismatch"))
     )
@@ -443,16 +477,19 @@ def record_set_differences(rec: Reconciliation) -> DataFrame:
     """Records in one side's set and not the other's, per shared entity and vendor.
 
     Sets ignore order and repeats; texts compare exactly and numbers exactly with
-    no tolerance, null equal to null (EXCEPT semantics).
+    no tolerance, null equal to null.  Both sides are stacked and grouped by the
+    whole record once (grouping treats null as equal to null and NaN as equal to
+    NaN), which replaces two set differences and their four shuffles with one.
     """
     cols = [*RECORD_KEYS, "name", "code", "total", "world_class", "ratio"]
-    pub = rec.published_records.select(*cols)
-    src = rec.source_records.select(*cols)
-    only_pub = pub.subtract(src).withColumn("side", F.lit("published_only"))
-    only_src = src.subtract(pub).withColumn("side", F.lit("source_only"))
-    return only_pub.unionByName(only_src).select(
+    stacked = rec.published_records.select(*cols, F.lit(1).alias("p"), F.lit(0).alias("s")).unionByName(
+        rec.source_records.select(*cols, F.lit(0).alias("p"), F.lit(1).alias("s"))
+    )
+    sides = stacked.groupBy(*cols).agg(F.max("p").alias("p"), F.max("s").alias("s"))
+    one_sided = sides.where(F.col("p") + F.col("s") == 1)
+    return one_sided.select(
         *RECORD_KEYS,
-        "side",
+        F.when(F.col("p") == 1, F.lit("published_only")).otherwise(F.lit("source_only")).alias("side"),
         F.col("name").alias("technologyName"),
         F.col("code").alias("technologyCode"),
         F.col("total").alias("totalPatentsInTechnology"),

@@ -61,7 +61,9 @@ def test_stream_with_restart_equals_upsert(spark, odd, scratch):
     groups = batches_of(long_df, 4)
     for i, chunk in enumerate(groups[:2]):
         long_df.where(F.col("batch_id").isin(chunk)).write.mode("append").parquet(landing)
-    stream = lambda: stream_folder(spark, landing, long_df.schema, files_per_trigger=1)
+    def stream():
+        return stream_folder(spark, landing, long_df.schema, files_per_trigger=1)
+
     D.latest_deliveries(spark, stream(), f"{scratch}/store", f"{scratch}/ck")
     for chunk in groups[2:]:
         long_df.where(F.col("batch_id").isin(chunk)).write.mode("append").parquet(landing)

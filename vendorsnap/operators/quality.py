@@ -73,22 +73,37 @@ def owner_conflicts(long_df: DataFrame) -> DataFrame:
 
 
 def restatements(long_df: DataFrame) -> DataFrame:
-    """Grains delivered in two or more versions, with first and last arrival and totals."""
-    version = F.struct(
+    """Grains delivered in two or more versions, with first and last arrival and totals.
+
+    Rows are partitioned once by grain; that partitioning serves both the
+    per-version aggregate and the per-grain aggregate above it, so counting
+    distinct versions costs one shuffle.  A grain is one technology of one
+    entity, so even a very large entity spreads over many grains.
+    """
+    grain = ["cutoff", "vendor", "entityId", "technologyName"]
+    version = [
         "owner", "totalPatents", "environment", "environmentWorldClass", "technologyCode",
         "totalPatentsInTechnology", "worldClassPatentsInTechnology", "specialisation",
-    )
+    ]
     order = F.struct("delivered_at", "batch_id", "totalPatentsInTechnology")
-    g = long_df.where(F.col("entityId").isNotNull()).groupBy("cutoff", "vendor", "entityId", "technologyName").agg(
-        F.countDistinct(version).alias("versions"),
-        F.min("delivered_at").alias("first_delivered_at"),
-        F.max("delivered_at").alias("last_delivered_at"),
-        F.min_by("totalPatentsInTechnology", order).alias("first_total"),
-        F.max_by("totalPatentsInTechnology", order).alias("last_total"),
+    rows = long_df.where(F.col("entityId").isNotNull()).repartition(*grain)
+    per_version = rows.groupBy(*grain, *version).agg(
+        F.min("delivered_at").alias("first_at"),
+        F.max("delivered_at").alias("last_at"),
+        F.min(order).alias("first"),
+        F.max(order).alias("last"),
+    )
+    g = per_version.groupBy(*grain).agg(
+        F.count("*").alias("versions"),
+        F.min("first_at").alias("first_delivered_at"),
+        F.max("last_at").alias("last_delivered_at"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     )
     return g.where(F.col("versions") >= 2).select(
-        "cutoff", "vendor", "entityId", "technologyName", F.col("versions").cast("bigint"),
-        "first_delivered_at", "last_delivered_at", "first_total", "last_total",
+        *grain, F.col("versions").cast("bigint"), "first_delivered_at", "last_delivered_at",
+        F.col("first.totalPatentsInTechnology").alias("first_total"),
+        F.col("last.totalPatentsInTechnology").alias("last_total"),
     )
 
 
@@ -157,16 +172,20 @@ def distinct_rows(long_df: DataFrame) -> DataFrame:
 
 
 def source_duplicates(long_df: DataFrame) -> DataFrame:
-    """Grains (cutoff, vendor, entity, technology) delivered more than once, with distinct row counts."""
-    all_cols = F.struct(*[F.col(c) for c in long_df.columns])
-    g = long_df.where(F.col("entityId").isNotNull()).groupBy("cutoff", "vendor", "entityId", "technologyName").agg(
-        F.count("*").alias("lines"), F.countDistinct(all_cols).alias("variants")
-    )
+    """Grains (cutoff, vendor, entity, technology) delivered more than once, with distinct row counts.
+
+    Partitioned once by grain, then counted per distinct row and per grain in
+    the same stage.
+    """
+    grain = ["cutoff", "vendor", "entityId", "technologyName"]
+    rows = long_df.where(F.col("entityId").isNotNull()).repartition(*grain)
+    per_row = rows.groupBy(*long_df.columns).agg(F.count("*").alias("n"))
+    g = per_row.groupBy(*grain).agg(F.sum("n").alias("lines"), F.count("*").alias("variants"))
     return g.where(F.col("lines") > 1).select(
         F.lit("source").alias("kind"),
         F.concat_ws("/", F.col("cutoff").cast("string"), "vendor", F.coalesce("technologyName", F.lit(""))).alias("scope"),
         F.col("entityId").alias("key"),
-        "lines",
+        F.col("lines").cast("bigint"),
         F.col("variants").cast("bigint"),
     )
 

@@ -203,19 +203,20 @@ def membership_changes(lines: DataFrame) -> DataFrame:
     cutoffs = X.pages(lines).select("index_symbol", "cutoff").distinct()
     w = Window.partitionBy("index_symbol").orderBy("cutoff")
     steps = cutoffs.withColumn("previous_cutoff", F.lag("cutoff").over(w)).where(F.col("previous_cutoff").isNotNull())
-    now = members.join(steps, ["index_symbol", "cutoff"])
-    before = members.select(
-        "index_symbol", F.col("cutoff").alias("previous_cutoff"), "internalId"
-    ).join(steps, ["index_symbol", "previous_cutoff"])
-    both = now.select("index_symbol", "cutoff", "previous_cutoff", "internalId", F.lit(True).alias("is_now")).join(
-        before.select("index_symbol", "cutoff", "previous_cutoff", "internalId", F.lit(True).alias("was")),
-        ["index_symbol", "cutoff", "previous_cutoff", "internalId"],
-        "full",
+    # Members of each cutoff and of its predecessor, stacked with a flag and grouped once.
+    now = members.join(steps, ["index_symbol", "cutoff"]).select(
+        "index_symbol", "cutoff", "previous_cutoff", "internalId", F.lit(1).alias("is_now"), F.lit(0).alias("was")
+    )
+    before = members.select("index_symbol", F.col("cutoff").alias("previous_cutoff"), "internalId").join(
+        steps, ["index_symbol", "previous_cutoff"]
+    ).select("index_symbol", "cutoff", "previous_cutoff", "internalId", F.lit(0).alias("is_now"), F.lit(1).alias("was"))
+    both = now.unionByName(before).groupBy("index_symbol", "cutoff", "previous_cutoff", "internalId").agg(
+        F.max("is_now").alias("is_now"), F.max("was").alias("was")
     )
     counts = both.groupBy("index_symbol", "cutoff", "previous_cutoff").agg(
-        F.count_if(F.col("is_now").isNotNull() & F.col("was").isNull()).alias("joined"),
-        F.count_if(F.col("is_now").isNull() & F.col("was").isNotNull()).alias("left"),
-        F.count_if(F.col("is_now").isNotNull()).alias("members"),
+        F.count_if((F.col("is_now") == 1) & (F.col("was") == 0)).alias("joined"),
+        F.count_if((F.col("is_now") == 0) & (F.col("was") == 1)).alias("left"),
+        F.count_if(F.col("is_now") == 1).alias("members"),
     )
     return steps.join(counts, ["index_symbol", "cutoff", "previous_cutoff"], "left").select(
         "index_symbol", "cutoff", "previous_cutoff",
@@ -261,13 +262,16 @@ def key_coverage(lines: DataFrame, long_df: DataFrame, runs: DataFrame) -> DataF
     src_rows = long_df.where(F.col("entityId").isNotNull()).select("cutoff", "vendor", F.col("entityId").alias("key"))
     src_rows = src_rows.join(F.broadcast(with_extract.select("cutoff", "vendor").distinct()), ["cutoff", "vendor"], "left_semi").distinct()
     src = src_rows.join(F.broadcast(with_extract), ["cutoff", "vendor"])
-    both = pub.withColumn("p", F.lit(True)).join(
-        src.withColumn("s", F.lit(True)), ["index_symbol", "cutoff", "vendor", "key"], "full"
+    # Both key sets are stacked with a side flag and grouped once; an entity with
+    # many delivered rows is one grouped key per run and vendor after partial aggregation.
+    stacked = pub.select("index_symbol", "cutoff", "vendor", "key", F.lit(1).alias("p"), F.lit(0).alias("s")).unionByName(
+        src.select("index_symbol", "cutoff", "vendor", "key", F.lit(0).alias("p"), F.lit(1).alias("s"))
     )
+    both = stacked.groupBy("index_symbol", "cutoff", "vendor", "key").agg(F.max("p").alias("p"), F.max("s").alias("s"))
     counts = both.groupBy("index_symbol", "cutoff", "vendor").agg(
-        F.count_if(F.col("p").isNotNull() & F.col("s").isNotNull()).alias("both"),
-        F.count_if(F.col("p").isNotNull() & F.col("s").isNull()).alias("published_only"),
-        F.count_if(F.col("p").isNull() & F.col("s").isNotNull()).alias("source_only"),
+        F.count_if((F.col("p") == 1) & (F.col("s") == 1)).alias("both"),
+        F.count_if((F.col("p") == 1) & (F.col("s") == 0)).alias("published_only"),
+        F.count_if((F.col("p") == 0) & (F.col("s") == 1)).alias("source_only"),
     )
     return with_extract.join(counts, ["index_symbol", "cutoff", "vendor"], "left").select(
         "index_symbol", "cutoff", "vendor",

@@ -88,7 +88,10 @@ def reconcile_stream(
         touched = X.with_run(batch.select("file_name").distinct()).select("index_symbol", "cutoff").distinct()
         touched_runs = runs.join(touched, ["index_symbol", "cutoff"], "left_semi")
         run_lines = X.with_run(landed).join(touched, ["index_symbol", "cutoff"], "left_semi").select(*LINE_COLUMNS)
-        verdicts = reconcile_history(long_df, run_lines, touched_runs)
+        # The cutoffs of one micro-batch are few (bounded by the run grid); naming them
+        # lets the deliveries scan skip every other cutoff.
+        cutoffs = [r.cutoff for r in touched.select("cutoff").distinct().collect() if r.cutoff is not None]
+        verdicts = reconcile_history(long_df.where(F.col("cutoff").isin(cutoffs)), run_lines, touched_runs)
         (
             verdicts.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

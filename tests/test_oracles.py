@@ -30,6 +30,8 @@ CASES = {
     "sql_template_cutoff": (sql.sql_template_cutoff_job, sql.SQL_TEMPLATE_CUTOFF_SQL),
     "date_key": (published.date_key_job, published.DATE_KEY_SQL),
     "extract_coverage": (published.extract_coverage_job, published.EXTRACT_COVERAGE_SQL),
+    "vendor_coverage_changes": (quality.vendor_coverage_changes_job, quality.VENDOR_COVERAGE_CHANGES_SQL),
+    "batch_summary": (quality.batch_summary_job, quality.BATCH_SUMMARY_SQL),
 }
 
 

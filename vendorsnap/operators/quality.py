@@ -460,3 +460,88 @@ SELECT vendor, entityId, cutoff, totalPatents,
 FROM kept
 WINDOW w AS (PARTITION BY vendor, entityId ORDER BY cutoff)
 """
+
+
+def vendor_coverage_changes(long_df: DataFrame, vendors: tuple[str, ...] = LISTED_VENDORS) -> DataFrame:
+    """Entities each listed vendor started or stopped delivering between its consecutive delivered cutoffs.
+
+    The vendor's cutoffs form a small table (one row per vendor and month), so
+    numbering them needs no large window.  Entities of a cutoff and of the
+    previous one are stacked with a flag and grouped once.
+    """
+    rows = long_df.where(F.col("vendor").isin(*vendors) & F.col("entityId").isNotNull())
+    entities = rows.select("vendor", "cutoff", "entityId").distinct()
+    w = Window.partitionBy("vendor").orderBy("cutoff")
+    steps = (
+        rows.select("vendor", "cutoff").distinct()
+        .withColumn("previous_cutoff", F.lag("cutoff").over(w))
+        .where(F.col("previous_cutoff").isNotNull())
+    )
+    now = entities.join(steps, ["vendor", "cutoff"]).select(
+        "vendor", "cutoff", "previous_cutoff", "entityId", F.lit(1).alias("is_now"), F.lit(0).alias("was")
+    )
+    before = entities.withColumnRenamed("cutoff", "previous_cutoff").join(steps, ["vendor", "previous_cutoff"]).select(
+        "vendor", "cutoff", "previous_cutoff", "entityId", F.lit(0).alias("is_now"), F.lit(1).alias("was")
+    )
+    both = now.unionByName(before).groupBy("vendor", "cutoff", "previous_cutoff", "entityId").agg(
+        F.max("is_now").alias("is_now"), F.max("was").alias("was")
+    )
+    counts = both.groupBy("vendor", "cutoff", "previous_cutoff").agg(
+        F.count_if((F.col("is_now") == 1) & (F.col("was") == 0)).alias("started"),
+        F.count_if((F.col("is_now") == 0) & (F.col("was") == 1)).alias("stopped"),
+        F.count_if(F.col("is_now") == 1).alias("entities"),
+    )
+    return steps.join(counts, ["vendor", "cutoff", "previous_cutoff"], "left").select(
+        "vendor", "cutoff", "previous_cutoff",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("started", "stopped", "entities")],
+    )
+
+
+def batch_summary(long_df: DataFrame) -> DataFrame:
+    """What each delivery batch brought: rows, cutoffs, vendors, entities and its landing window."""
+    return long_df.groupBy("batch_id").agg(
+        F.count("*").alias("rows"),
+        F.countDistinct("cutoff").alias("cutoffs"),
+        F.countDistinct("vendor").alias("vendors"),
+        F.countDistinct("entityId").alias("entities"),
+        F.min("cutoff").alias("first_cutoff"),
+        F.max("cutoff").alias("last_cutoff"),
+        F.min("delivered_at").alias("first_delivered_at"),
+        F.max("delivered_at").alias("last_delivered_at"),
+    ).select(
+        "batch_id", "rows", *[F.col(c).cast("bigint").alias(c) for c in ("cutoffs", "vendors", "entities")],
+        "first_cutoff", "last_cutoff", "first_delivered_at", "last_delivered_at",
+    )
+
+
+def vendor_coverage_changes_job(spark, root):
+    return vendor_coverage_changes(_long(spark, root))
+
+
+def batch_summary_job(spark, root):
+    return batch_summary(_long(spark, root))
+
+
+VENDOR_COVERAGE_CHANGES_SQL = f"""
+WITH ent AS (
+  SELECT DISTINCT vendor, cutoff, entityId FROM tech_stats
+  WHERE vendor IN ({_LISTED_SQL}) AND entityId IS NOT NULL
+), steps AS (
+  SELECT vendor, cutoff, lag(cutoff) OVER (PARTITION BY vendor ORDER BY cutoff) AS previous_cutoff
+  FROM (SELECT DISTINCT vendor, cutoff FROM ent)
+)
+SELECT s.vendor, s.cutoff, s.previous_cutoff,
+       (SELECT count(*) FROM ent a WHERE a.vendor = s.vendor AND a.cutoff = s.cutoff
+          AND NOT EXISTS (SELECT 1 FROM ent b WHERE b.vendor = s.vendor AND b.cutoff = s.previous_cutoff AND b.entityId = a.entityId)) AS started,
+       (SELECT count(*) FROM ent b WHERE b.vendor = s.vendor AND b.cutoff = s.previous_cutoff
+          AND NOT EXISTS (SELECT 1 FROM ent a WHERE a.vendor = s.vendor AND a.cutoff = s.cutoff AND a.entityId = b.entityId)) AS stopped,
+       (SELECT count(*) FROM ent a WHERE a.vendor = s.vendor AND a.cutoff = s.cutoff) AS entities
+FROM steps s WHERE s.previous_cutoff IS NOT NULL
+"""
+
+BATCH_SUMMARY_SQL = """
+SELECT batch_id, count(*) AS rows, count(DISTINCT cutoff) AS cutoffs, count(DISTINCT vendor) AS vendors,
+       count(DISTINCT entityId) AS entities, min(cutoff) AS first_cutoff, max(cutoff) AS last_cutoff,
+       min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at
+FROM tech_stats GROUP BY batch_id
+"""

@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark plans on small tables.
+"""Plain-Python implementations used to check the Spark plans on small tables.
 
 They read the same Parquet files with pyarrow and follow the written rules of
 each job step by step, with the standard csv, json and ast modules for parsing.

@@ -112,7 +112,8 @@ def test_incremental_verdicts_resume_without_repeats(spark, sf0001, scratch):
 def test_extract_stream_in_any_line_order_equals_batch_ingest(spark, odd, scratch):
     lines = read_table(spark, odd, "extract_lines")
     landing = f"{scratch}/landing"
-    # lines of all pages in shuffled order, data lines often before their header, over several files
+    # the table's own lines, landed in an order made up for the test: pages mixed and data lines
+    # often before their header, over several files
     shuffled = lines.withColumn("part", (F.xxhash64("file_name", "line_no") % 5 + 5) % 5)
     parts = sorted(r.part for r in shuffled.select("part").distinct().collect())
     for p in parts[:2]:

@@ -318,7 +318,7 @@ def int_or_blank_job(spark, root):
     return values.select("value", int_or_blank("value").alias("text"))
 
 
-# ---- reference SQL (DuckDB over the same tables) -------------------------------------------------
+# ---- equivalent SQL (DuckDB over the same tables) -------------------------------------------------
 
 _LISTED_SQL = ", ".join(f"'{v}'" for v in LISTED_VENDORS)
 

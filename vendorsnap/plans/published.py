@@ -291,7 +291,7 @@ def date_key_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB over the same tables) -------------------------------------------------
+# ---- equivalent SQL (DuckDB over the same tables) -------------------------------------------------
 
 DATE_KEY_SQL = """
 SELECT index_symbol, cutoff,

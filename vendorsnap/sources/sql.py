@@ -75,7 +75,7 @@ def sql_template_cutoff_job(spark: SparkSession, root: str, cutoff: str = "2024-
     return spark.sql((SQL_DIR / "vendor_rows_at_cutoff.sql").read_text(), args={"cutoff_key": key}).select(*LONG_COLUMNS)
 
 
-# ---- reference SQL (DuckDB over the same tables) -------------------------------------------------
+# ---- equivalent SQL (DuckDB over the same tables) -------------------------------------------------
 
 SNAPSHOT_AT_SQL = """
 SELECT * EXCLUDE (vendor) FROM tech_stats

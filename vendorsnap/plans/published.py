@@ -34,7 +34,10 @@ def extract_ingest_job(spark: SparkSession, root: str, out: str | None = None) -
     """Parse every page; store rows partitioned by index and cutoff and malformed lines in a quarantine."""
     lines = _lines(spark, root)
     path = out or fresh_dir(spark, "extract_ingest")
-    X.ingest(lines).write.mode("overwrite").partitionBy("index_symbol", "cutoff").parquet(f"{path}/rows")
+    # One extract run (index, cutoff) is bounded by its index's membership, so each
+    # run's rows go to one task and every partition folder gets one file.
+    rows = X.ingest(lines).repartition("index_symbol", "cutoff")
+    rows.write.mode("overwrite").partitionBy("index_symbol", "cutoff").parquet(f"{path}/rows")
     X.quarantine(lines).write.mode("overwrite").parquet(f"{path}/quarantine")
     back = spark.read.parquet(f"{path}/rows")
     return back.select(*[F.col(c).cast("date") if c == "cutoff" else F.col(c) for c in X.INGEST_COLUMNS])

@@ -387,7 +387,13 @@ def compare_details_job(
 
 
 def write_findings(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").partitionBy("cutoff").parquet(path)
+    """Store findings partitioned by cutoff.
+
+    Rows are range-partitioned on (cutoff, entityId) first, so each task covers a
+    contiguous slice of one or two cutoffs: partitions get few files, and a large
+    cutoff is still spread over several tasks.
+    """
+    df.repartitionByRange("cutoff", "entityId").write.mode("overwrite").partitionBy("cutoff").parquet(path)
 
 
 def reconcile_findings_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -215,3 +215,71 @@ def test_export_scan_and_wide_form(spark, sf001):
             n *= len(s)
         expected_rows += n
     assert wide.count() == expected_rows
+
+
+def _brute_export_rows(root):
+    lines = brute.table(root, "export_lines")
+    headers = {r["file_name"]: brute.split_line(r["line"], ",") for r in lines if r["line_no"] == 0}
+    missing = {"", "NA", "nan", "NULL", "None", "null", "N/A"}
+    out = []
+    for r in lines:
+        if r["line_no"] == 0:
+            continue
+        b = dict(zip(headers[r["file_name"]], brute.split_line(r["line"], ",")))
+        out.append({k: (None if x in missing else x) for k, x in b.items()})
+    return out
+
+
+def test_export_consistency(spark, sf001):
+    exp = {(r["name"], r["entityId"], r["technologyName"]) for r in _brute_export_rows(sf001) if r["entityId"] is not None}
+    snap = {(r["vendor"], r["entityId"], r["technologyName"]) for r in brute.table(sf001, "tech_stats")
+            if r["cutoff"] == dt.date(2024, 12, 31) and r["entityId"] is not None}
+    expected = []
+    for v in brute.LISTED:
+        e = {k for k in exp if k[0] == v}
+        s = {k for k in snap if k[0] == v}
+        expected.append((v, len(e & s), len(e - s), len(s - e)))
+    got = export.export_consistency_job(spark, sf001)
+    assert_same(rows_of(got), expected, "export consistency")
+
+
+def test_wide_export_rows(spark, odd):
+    def to_int(x):
+        if x is None:
+            return None
+        try:
+            return int(x)
+        except ValueError:
+            return int(float(x))
+
+    def to_float(x):
+        return None if x is None else float(x)
+
+    rows = [r for r in _brute_export_rows(odd) if r["name"] in brute.LISTED]
+    attrs, details = {}, {}
+    for r in rows:
+        e, v = r["entityId"], r["name"]
+        a = (r["owner"], to_int(r["totalPatents"]), to_int(r["environment"]), to_int(r["environmentWorldClass"]))
+        attrs.setdefault(e, {}).setdefault(v, set()).add(a)
+        if e is not None:
+            d = (r["technologyName"], r["technologyCode"], to_int(r["totalPatentsInTechnology"]),
+                 to_int(r["worldClassPatentsInTechnology"]), to_float(r["specialisation"]))
+            details.setdefault((e, v), []).append(d)
+    expected = []
+    import itertools
+
+    for e, per in attrs.items():
+        choices = []
+        for v in brute.LISTED:
+            opts = sorted(per.get(v, {None}), key=repr)
+            lst = details.get((e, v))
+            lst = None if lst is None else sorted(lst, key=lambda d: tuple(brute.none_first(x) for x in d))
+            choices.append([(o, lst if o is not None else None) for o in opts])
+        for combo in itertools.product(*choices):
+            row = [e]
+            for a, lst in combo:
+                row += list(a) if a is not None else [None] * 4
+                row.append(lst)
+            expected.append(tuple(norm(x) for x in row))
+    got = export.wide_export(export.scan_export_csv(read_table(spark, odd, "export_lines")))
+    assert_same(rows_of(got), expected, "wide export")

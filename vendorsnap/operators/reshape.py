@@ -134,4 +134,5 @@ def long_columns(df: DataFrame) -> DataFrame:
 
 
 def detail_field_columns() -> list[str]:
+    """Names of the detail record fields, in record order."""
     return list(DETAIL_FIELDS)

@@ -89,6 +89,7 @@ def delivery_upsert(spark: SparkSession, store: str, deliveries: DataFrame) -> D
 
 
 def delivery_upsert_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Current latest-row table after merging every delivery batch, stored below the shared folder."""
     return delivery_upsert(spark, store or fresh_dir(spark, "deliveries"), read_table(spark, root, "tech_stats"))
 
 
@@ -120,6 +121,7 @@ def refresh_snapshot_partitions(spark: SparkSession, store: str, deliveries: Dat
 
 
 def snapshot_partition_refresh_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Stored wide snapshot kept current by rebuilding the cutoffs that new batches touch."""
     return refresh_snapshot_partitions(
         spark, store or fresh_dir(spark, "wide_snapshot_store"), read_table(spark, root, "tech_stats"),
         read_table(spark, root, "run_grid"),
@@ -130,6 +132,7 @@ def snapshot_partition_refresh_job(spark: SparkSession, root: str, store: str |
 
 
 def stored_verdicts(spark: SparkSession, store: str) -> DataFrame | None:
+    """Verdicts of the committed parts of a verdict store, one row per run; None when empty."""
     parts = complete_parts(spark, store)
     if not parts:
         return None
@@ -161,6 +164,7 @@ def reconcile_history_incremental(
 
 
 def reconcile_history_incremental_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Grid verdicts computed only for runs not yet stored, appended to a verdict store."""
     return reconcile_history_incremental(
         spark, store or fresh_dir(spark, "verdict_store"), read_table(spark, root, "tech_stats"),
         read_table(spark, root, "extract_lines"), read_table(spark, root, "run_grid"),
@@ -195,4 +199,5 @@ def snapshot_as_of(deliveries: DataFrame, as_of) -> DataFrame:
 
 
 def snapshot_as_of_job(spark: SparkSession, root: str, as_of: str = "2023-06-30") -> DataFrame:
+    """The vendor snapshot valid on a date, as known from deliveries made by then."""
     return snapshot_as_of(read_table(spark, root, "tech_stats"), as_of)

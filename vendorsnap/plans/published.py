@@ -86,6 +86,7 @@ def scan_published_job(
     spark: SparkSession, root: str, index: str = DEFAULT_INDEX, start: str = "2021-01-01", end: str = DEFAULT_CUTOFF,
     vendors: list[str] | None = None,
 ) -> DataFrame:
+    """Published rows of one index over a date range; fails naming runs without an extract."""
     return scan_published(_lines(spark, root), read_table(spark, root, "run_grid"), index, start, end, vendors)
 
 
@@ -101,16 +102,19 @@ def detail_cells(lines: DataFrame) -> DataFrame:
 
 
 def parse_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every published detail cell parsed into text records, with an ok flag."""
     cells = detail_cells(_lines(spark, root)).withColumn("p", parse_records("cell"))
     return cells.select("file_name", "line_no", "vendor", F.col("p.records").alias("records"), F.col("p.ok").alias("ok"))
 
 
 def explode_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record of every cleanly parsed published detail list."""
     cells = detail_cells(_lines(spark, root)).withColumn("p", parse_records("cell")).where("p.ok")
     return cells.select("index_symbol", "cutoff", "internalId", "vendor", F.inline("p.records"))
 
 
 def detail_parse_errors(lines: DataFrame) -> DataFrame:
+    """Published detail cells that are malformed or carry unknown or missing fields, with the raw text."""
     cells = detail_cells(lines).where(F.trim("cell") != "").withColumn("p", parse_records("cell"))
     return cells.where(~F.col("p.ok")).select(
         "file_name", "line_no", "vendor", "internalId", F.col("p.reason").alias("reason"), "cell"
@@ -125,6 +129,7 @@ def detail_parse_errors_job(spark: SparkSession, root: str, out: str | None = No
 
 
 def normalize_quotes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Published detail cells with single quotes replaced by double quotes, as an old parser needed."""
     cells = detail_cells(_lines(spark, root)).where(F.col("cell") != "")
     return cells.select("file_name", "line_no", "vendor", normalize_quotes("cell").alias("normalized"))
 
@@ -136,11 +141,13 @@ def _wide_values(lines: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
 
 
 def to_numeric_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct published count text with its numeric value, or null when it is not a number."""
     values = _wide_values(_lines(spark, root), ("totalPatents", "environment", "environmentWorldClass"))
     return values.select("text", to_numeric("text").alias("number"))
 
 
 def numeric_or_original_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct published attribute text as a number, or kept as text when it is not one."""
     values = _wide_values(_lines(spark, root), ("totalPatents", "environment", "environmentWorldClass", "owner"))
     return values.select("text", numeric_or_original("text").alias("v")).select("text", "v.number", "v.original")
 
@@ -176,6 +183,7 @@ def extract_schema_drift(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def extract_schema_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pages whose header lacks expected columns, has unexpected ones or reorders them."""
     return extract_schema_drift(_lines(spark, root), read_table(spark, root, "run_grid"))
 
 
@@ -194,6 +202,7 @@ def extract_coverage(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def extract_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Grid runs without an extract, and extracts whose run is not in the grid."""
     return extract_coverage(_lines(spark, root), read_table(spark, root, "run_grid"))
 
 
@@ -228,6 +237,7 @@ def membership_changes(lines: DataFrame) -> DataFrame:
 
 
 def membership_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Members joining and leaving each index between consecutive published cutoffs."""
     return membership_changes(_lines(spark, root))
 
 
@@ -249,6 +259,7 @@ def published_duplicates(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_key_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that repeat where they should be unique, in the extracts and in the deliveries."""
     from vendorsnap.operators.quality import source_duplicates
 
     return published_duplicates(_lines(spark, root)).unionByName(source_duplicates(read_table(spark, root, "tech_stats")))
@@ -283,10 +294,12 @@ def key_coverage(lines: DataFrame, long_df: DataFrame, runs: DataFrame) -> DataF
 
 
 def key_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and vendor, entity keys published and delivered, published only, delivered only."""
     return key_coverage(_lines(spark, root), read_table(spark, root, "tech_stats"), read_table(spark, root, "run_grid"))
 
 
 def date_key_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's cutoff as the yyyymmdd integer that keys the vendor table function."""
     from vendorsnap.functions.scalars import date_key
 
     return read_table(spark, root, "run_grid").select("index_symbol", "cutoff", date_key("cutoff").alias("date_key"))

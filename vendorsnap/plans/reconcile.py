@@ -408,6 +408,7 @@ def reconcile_findings_job(spark: SparkSession, root: str, out: str | None = Non
 
 
 def reconcile_history(long_df: DataFrame, extract_lines: DataFrame, runs: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """Verdict per run of `runs`, from one reconciliation plan over all of them."""
     rec = reconciliation(long_df, extract_lines, runs, spec)
     return verdicts(rec, pair_records(rec, spec.rtol, spec.atol), spec)
 
@@ -444,6 +445,7 @@ def mismatch_trend(rec: Reconciliation, pairs: DataFrame) -> DataFrame:
 
 
 def mismatch_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of failing detail records per index and vendor from run to run, over the whole grid."""
     rec = reconciliation(*_all_runs(spark, root))
     return mismatch_trend(rec, pair_records(rec))
 
@@ -472,6 +474,7 @@ def ratio_drift_quantiles(pairs: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy
 
 
 def approx_ratio_drift_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of the published-versus-source ratio gap per vendor, over all runs."""
     rec = reconciliation(*_all_runs(spark, root))
     return ratio_drift_quantiles(pair_records(rec))
 
@@ -505,6 +508,7 @@ def record_set_differences(rec: Reconciliation) -> DataFrame:
 
 
 def compare_record_sets_job(spark: SparkSession, root: str, index: str = DEFAULT_INDEX, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Detail records in only one side's set, per shared entity and vendor of one run."""
     diff = record_set_differences(reconciliation(*_one_run(spark, root, index, cutoff)))
     return diff.drop("index_symbol", "cutoff")
 
@@ -533,4 +537,5 @@ def entity_fingerprint_diff(rec: Reconciliation) -> DataFrame:
 
 
 def entity_fingerprint_diff_job(spark: SparkSession, root: str) -> DataFrame:
+    """Shared entities per run and vendor, and how many of them have differing detail sets."""
     return entity_fingerprint_diff(reconciliation(*_all_runs(spark, root)))

@@ -59,10 +59,12 @@ def run_check(
 
 
 def run_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts of every grid run, with findings and verdicts stored below the shared folder."""
     return run_check(spark, root)
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command-line entry: parse arguments, run the check, print one line per run, return the exit status."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder holding tech_stats, extract_lines and run_grid")
     parser.add_argument("--index", help="index symbol; default every index of the grid")

@@ -24,6 +24,7 @@ def snapshot_at(long_df: DataFrame, cutoff, vendor: str) -> DataFrame:
 
 
 def snapshot_at_job(spark: SparkSession, root: str, cutoff: str = "2024-12-31", vendor: str = "TechTrendMetaverse") -> DataFrame:
+    """One vendor's rows at one cutoff without the vendor column, as its table function returns them."""
     return snapshot_at(read_table(spark, root, "tech_stats"), cutoff, vendor)
 
 
@@ -69,6 +70,7 @@ def run_template(spark: SparkSession, sql_path: Path, cutoff_text: str) -> DataF
 
 
 def sql_template_cutoff_job(spark: SparkSession, root: str, cutoff: str = "2024-12-31") -> DataFrame:
+    """The stored vendor-rows SQL text run with the cutoff bound as a yyyymmdd parameter."""
     key = cutoff_key(cutoff)
     read_table(spark, root, "tech_stats").createOrReplaceTempView("vendor_deliveries")
     register_vendor_rows_function(spark)

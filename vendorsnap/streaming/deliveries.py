@@ -34,6 +34,7 @@ def latest_deliveries(spark: SparkSession, stream: DataFrame, store: str, checkp
 
 
 def delivery_stream_latest_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Latest row per grain maintained from the delivery stream, stored below the shared folder."""
     base = store or fresh_dir(spark, "delivery_stream")
     return latest_deliveries(spark, stream_table(spark, root, "tech_stats"), base, f"{base}/_checkpoint")
 
@@ -63,5 +64,6 @@ def delivery_lateness(spark: SparkSession, stream: DataFrame, out: str, checkpoi
 
 
 def delivery_lateness_stream_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """On-time and late row counts per cutoff and vendor, maintained from the delivery stream."""
     base = store or fresh_dir(spark, "delivery_lateness")
     return delivery_lateness(spark, stream_table(spark, root, "tech_stats"), f"{base}/counts", f"{base}/_checkpoint")

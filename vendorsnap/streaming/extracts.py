@@ -71,6 +71,7 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, store: str, checkpoint
 
 
 def extract_stream_ingest_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Extract pages parsed as their lines land, stored below the shared folder."""
     base = store or fresh_dir(spark, "extract_stream")
     return ingest_stream(spark, stream_table(spark, root, "extract_lines"), base, f"{base}/_checkpoint")
 
@@ -107,6 +108,7 @@ def reconcile_stream(
 
 
 def extract_stream_reconcile_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Per-run verdicts recomputed as extract pages land, stored below the shared folder."""
     base = store or fresh_dir(spark, "extract_stream_verdicts")
     return reconcile_stream(
         spark, stream_table(spark, root, "extract_lines"), read_table(spark, root, "tech_stats"),

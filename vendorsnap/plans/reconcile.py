@@ -67,6 +67,27 @@ def _runs_semi(df: DataFrame, runs: DataFrame) -> DataFrame:
     return df.join(F.broadcast(runs.select(*RUN_KEYS).distinct()), RUN_KEYS, "left_semi")
 
 
+# Most published (cutoff, key) pairs broadcast to every task for the delivery
+# semi-join; about 50 bytes each, so at most some 50 MB.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def semi_join_checked(big: DataFrame, keys: DataFrame, on: list[str], counted: bool = True,
+                      limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Rows of `big` whose `on` columns appear in `keys`.
+
+    The key set is counted first; when it holds at most `limit` rows it is
+    broadcast, so `big` is filtered where it is read and never shuffled for the
+    join (a key that holds a large share of `big` but is not in `keys` costs
+    nothing).  Beyond the limit the semi-join is shuffled, where adaptive
+    execution splits skewed partitions.  With `counted` false the choice is left
+    to adaptive execution's own size measurement.
+    """
+    if counted and keys.count() <= limit:
+        return big.join(F.broadcast(keys), on, "left_semi")
+    return big.join(keys, on, "left_semi")
+
+
 def split_run_lines(extract_lines: DataFrame, runs: DataFrame, materialized: bool = True) -> DataFrame:
     """Lines of the grid runs' pages split into fields once, with index_symbol and cutoff.
 
@@ -123,11 +144,12 @@ def reconciliation(
     # keys and the source records read this one distinct, so the deliveries are
     # scanned and shuffled once.
     pub_keys = lines.select(*RUN_KEYS, F.col("internalId").alias(spec.key)).distinct()
-    deliveries = (
-        long_df.where(F.col(spec.vendor_col).isin(*spec.vendors) & F.col(spec.key).isNotNull())
-        .join(pub_keys.select("cutoff", spec.key).distinct(), ["cutoff", spec.key], "left_semi")
-        .distinct()
-    )
+    deliveries = semi_join_checked(
+        long_df.where(F.col(spec.vendor_col).isin(*spec.vendors) & F.col(spec.key).isNotNull()),
+        pub_keys.select("cutoff", spec.key).distinct(),
+        ["cutoff", spec.key],
+        counted=materialized,
+    ).distinct()
     src_keys = deliveries.select("cutoff", spec.key).distinct()
     shared = pub_keys.join(src_keys, ["cutoff", spec.key]).select(*RUN_KEYS, spec.key)
 

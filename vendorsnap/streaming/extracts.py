@@ -39,12 +39,21 @@ def land(batch: DataFrame, landed: str, epoch_id: int) -> None:
     _write_epoch(batch.select(*LINE_COLUMNS), landed, epoch_id)
 
 
-def ready_lines(spark: SparkSession, landed: str, epoch_id: int) -> DataFrame:
-    """Landed lines of pages touched up to this epoch whose line and header are both present and
-    the later of the two arrived in this epoch; headers are always included for binding."""
+def lines_of_touched_files(spark: SparkSession, landed: str, epoch_id: int) -> DataFrame:
+    """All landed lines (up to this epoch) of the files that this epoch's lines belong to.
+
+    Pages are small and a micro-batch touches few of them, so the touched file
+    names are broadcast to filter the landed lines.
+    """
     all_lines = spark.read.parquet(landed).where(F.col("epoch") <= epoch_id)
     touched = all_lines.where(F.col("epoch") == epoch_id).select("file_name").distinct()
-    lines = all_lines.join(touched, "file_name", "left_semi")
+    return all_lines.join(F.broadcast(touched), "file_name", "left_semi")
+
+
+def ready_lines(spark: SparkSession, landed: str, epoch_id: int) -> DataFrame:
+    """Lines of touched pages whose line and header are both present and the later of the two
+    arrived in this epoch; headers are always included for binding."""
+    lines = lines_of_touched_files(spark, landed, epoch_id)
     headers = lines.where(F.col("line_no") == 0).select("file_name", F.col("epoch").alias("header_epoch"))
     with_header = lines.join(headers, "file_name")
     emit = with_header.where(
@@ -79,32 +88,42 @@ def extract_stream_ingest_job(spark: SparkSession, root: str, store: str | None
 def reconcile_stream(
     spark: SparkSession, stream: DataFrame, long_df: DataFrame, runs: DataFrame, store: str, checkpoint: str
 ) -> DataFrame:
-    """Recompute the verdict of every grid run touched by a micro-batch from all its landed lines,
-    and replace that run's row in the stored verdict table."""
+    """Recompute the verdict of every grid run touched by a micro-batch from all its landed lines.
+
+    Each epoch appends the new verdicts of its touched runs as one small part
+    (replacing that epoch's part when a batch is replayed after a restart); the
+    stored table is read as the latest epoch's row per run, so a page arriving
+    later for a reported run replaces that run's row.
+    """
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
         land(batch, f"{store}/landed", epoch_id)
-        landed = s.read.parquet(f"{store}/landed").where(F.col("epoch") <= epoch_id).select(*LINE_COLUMNS)
-        touched = X.with_run(batch.select("file_name").distinct()).select("index_symbol", "cutoff").distinct()
-        touched_runs = runs.join(touched, ["index_symbol", "cutoff"], "left_semi")
-        run_lines = X.with_run(landed).join(touched, ["index_symbol", "cutoff"], "left_semi").select(*LINE_COLUMNS)
-        # The cutoffs of one micro-batch are few (bounded by the run grid); naming them
-        # lets the deliveries scan skip every other cutoff.
-        cutoffs = [r.cutoff for r in touched.select("cutoff").distinct().collect() if r.cutoff is not None]
-        verdicts = reconcile_history(long_df.where(F.col("cutoff").isin(cutoffs)), run_lines, touched_runs)
-        (
-            verdicts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("index_symbol", "cutoff")
-            .parquet(f"{store}/verdicts")
+        lines = s.read.parquet(f"{store}/landed").where(F.col("epoch") <= epoch_id)
+        touched = X.with_run(lines.where(F.col("epoch") == epoch_id).select("file_name").distinct()).select(
+            "index_symbol", "cutoff"
+        ).distinct()
+        run_lines = X.with_run(lines).join(F.broadcast(touched), ["index_symbol", "cutoff"], "left_semi")
+        batch_runs = runs.join(F.broadcast(touched), ["index_symbol", "cutoff"], "left_semi")
+        # The cutoffs of one micro-batch are few; naming them lets the deliveries
+        # scan skip every other cutoff.
+        cutoffs = sorted({r.cutoff for r in touched.select("cutoff").distinct().collect() if r.cutoff is not None})
+        verdicts = reconcile_history(
+            long_df.where(F.col("cutoff").isin(cutoffs)), run_lines.select(*LINE_COLUMNS), batch_runs
         )
+        _write_epoch(verdicts.coalesce(1), f"{store}/verdicts", epoch_id)
 
     run_available(stream.select(*LINE_COLUMNS).writeStream.foreachBatch(step), checkpoint)
     if not path_exists(spark, f"{store}/verdicts"):
         return reconcile_history(long_df, spark.createDataFrame([], "file_name string, line_no bigint, line string"), runs.limit(0))
-    back = spark.read.parquet(f"{store}/verdicts")
-    return back.select(*[F.col(c).cast("date") if c == "cutoff" else F.col(c) for c in VERDICT_COLUMNS])
+    return latest_verdicts(spark.read.parquet(f"{store}/verdicts"))
+
+
+def latest_verdicts(log: DataFrame) -> DataFrame:
+    """The row of each run from its latest epoch in an append-only verdict log."""
+    row = F.struct(*[F.col(c) for c in VERDICT_COLUMNS])
+    latest = log.groupBy("index_symbol", "cutoff").agg(F.max_by(row, F.col("epoch")).alias("row"))
+    return latest.select("row.*")
 
 
 def extract_stream_reconcile_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ BROADCAST_KEY_LIMIT = 1_000_000
 
 
 def semi_join_checked(big: DataFrame, keys: DataFrame, on: list[str], counted: bool = True,
-                      limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+                      limit: int = BROADCAST_KEY_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Rows of `big` whose `on` columns appear in `keys`.
 
     The key set is counted first; when it holds at most `limit` rows it is
@@ -81,9 +81,11 @@ def semi_join_checked(big: DataFrame, keys: DataFrame, on: list[str], counted: b
     join (a key that holds a large share of `big` but is not in `keys` costs
     nothing).  Beyond the limit the semi-join is shuffled, where adaptive
     execution splits skewed partitions.  With `counted` false the choice is left
-    to adaptive execution's own size measurement.
+    to adaptive execution's own size measurement.  `bound`, when given, is a
+    cheaper table with at least as many rows as `keys` (such as the lines the
+    keys come from), counted instead of the keys themselves.
     """
-    if counted and keys.count() <= limit:
+    if counted and (bound if bound is not None else keys).count() <= limit:
         return big.join(F.broadcast(keys), on, "left_semi")
     return big.join(keys, on, "left_semi")
 
@@ -149,6 +151,7 @@ def reconciliation(
         pub_keys.select("cutoff", spec.key).distinct(),
         ["cutoff", spec.key],
         counted=materialized,
+        bound=split.where(F.col("line_no") > 0),
     ).distinct()
     src_keys = deliveries.select("cutoff", spec.key).distinct()
     shared = pub_keys.join(src_keys, ["cutoff", spec.key]).select(*RUN_KEYS, spec.key)

@@ -61,13 +61,14 @@ def test_windows_are_partitioned(spark, sf0001):
                 assert "], [" in line and "], [], [" not in line, line
 
 
-def test_snapshot_needs_one_shuffle(spark, sf0001):
+def test_snapshot_combines_map_side_before_each_shuffle(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text = plan_text(snapshot.wide_snapshot_job(spark, sf0001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "partial_collect_list" in text and "partial_min_by" in text
 
 
 @pytest.mark.parametrize("job", [snapshot.wide_snapshot_job, reconcile.compare_details_job, quality.restatements_job])

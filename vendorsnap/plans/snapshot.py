@@ -73,21 +73,21 @@ def wide_snapshot(long_df: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, by_rang
     lists keep non-identical duplicates and are sorted, so the result does not
     depend on arrival order.
 
-    Rows are hash-partitioned by (cutoff, entity) once; that partitioning already
-    satisfies both the removal of exact repeats and the per-entity aggregate, so
-    the whole snapshot costs a single shuffle.  An entity's detail list is one
-    output cell, so its rows meet in one task in any plan.
-
-    With `by_range` the partitioning is by ranges of (cutoff, entity) instead of
-    hashes, so each task holds few cutoffs and a table written partitioned by
-    cutoff gets about one file per task rather than one per task and cutoff.
+    Two aggregations, each combined map-side before its shuffle: exact repeats
+    are removed with a shuffle hashed on every column (an entity holding a large
+    share of the rows is spread over all tasks for this step), then each task
+    builds partial per-entity attributes and lists that the final aggregate
+    merges.  An entity's detail list is one output cell, so only that last
+    merge happens in one task.
+
+    With `by_range` the second step is partitioned by ranges of (cutoff,
+    entity) instead, so each task holds few cutoffs and a table written
+    partitioned by cutoff gets about one file per task rather than one per task
+    and cutoff.
     """
-    rows = long_df.where(F.col(spec.vendor_col).isin(*spec.vendors) & F.col(spec.key).isNotNull())
+    rows = usable_rows(long_df, spec)
     if by_range:
         rows = rows.repartitionByRange("cutoff", spec.key)
-    else:
-        rows = rows.repartition("cutoff", spec.key)
-    rows = rows.distinct()
     grouped = rows.groupBy("cutoff", spec.key).agg(*vendor_aggregates(spec))
     return grouped.select("cutoff", spec.key, *wide_columns(spec))
 

@@ -75,10 +75,10 @@ def owner_conflicts(long_df: DataFrame) -> DataFrame:
 def restatements(long_df: DataFrame) -> DataFrame:
     """Grains delivered in two or more versions, with first and last arrival and totals.
 
-    Rows are partitioned once by grain; that partitioning serves both the
-    per-version aggregate and the per-grain aggregate above it, so counting
-    distinct versions costs one shuffle.  A grain is one technology of one
-    entity, so even a very large entity spreads over many grains.
+    Two aggregates, each combined map-side: the first reduces every grain to its
+    distinct versions (with their arrival range) before shuffling, so the second,
+    per grain, shuffles only a few rows per grain.  This replaces a count-distinct,
+    which Spark would plan by duplicating rows.
     """
     grain = ["cutoff", "vendor", "entityId", "technologyName"]
     version = [
@@ -86,7 +86,7 @@ def restatements(long_df: DataFrame) -> DataFrame:
         "totalPatentsInTechnology", "worldClassPatentsInTechnology", "specialisation",
     ]
     order = F.struct("delivered_at", "batch_id", "totalPatentsInTechnology")
-    rows = long_df.where(F.col("entityId").isNotNull()).repartition(*grain)
+    rows = long_df.where(F.col("entityId").isNotNull())
     per_version = rows.groupBy(*grain, *version).agg(
         F.min("delivered_at").alias("first_at"),
         F.max("delivered_at").alias("last_at"),
@@ -174,11 +174,10 @@ def distinct_rows(long_df: DataFrame) -> DataFrame:
 def source_duplicates(long_df: DataFrame) -> DataFrame:
     """Grains (cutoff, vendor, entity, technology) delivered more than once, with distinct row counts.
 
-    Partitioned once by grain, then counted per distinct row and per grain in
-    the same stage.
+    Counted per distinct row, then per grain; both aggregates combine map-side.
     """
     grain = ["cutoff", "vendor", "entityId", "technologyName"]
-    rows = long_df.where(F.col("entityId").isNotNull()).repartition(*grain)
+    rows = long_df.where(F.col("entityId").isNotNull())
     per_row = rows.groupBy(*long_df.columns).agg(F.count("*").alias("n"))
     g = per_row.groupBy(*grain).agg(F.sum("n").alias("lines"), F.count("*").alias("variants"))
     return g.where(F.col("lines") > 1).select(

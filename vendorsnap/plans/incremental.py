@@ -56,6 +56,7 @@ def merge_deliveries(spark: SparkSession, store: str, rows: DataFrame) -> None:
     rows = rows.select(*LONG_COLUMNS)
     (
         rows.where(F.col("entityId").isNull())
+        .repartition("batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -68,7 +69,10 @@ def merge_deliveries(spark: SparkSession, store: str, rows: DataFrame) -> None:
         stored = read_partitioned(spark, current, list(LONG_COLUMNS)).join(touched, "cutoff", "left_semi")
         good = stored.unionByName(good)
     staged = fresh_dir(spark, "delivery_staging")
-    write_partitioned_by_cutoff(latest_per_grain(good), staged)
+    # After the (map-side combined) reduction, rows are range-partitioned by grain so
+    # that each task covers one or two cutoffs: few files per cutoff partition.
+    latest = latest_per_grain(good).repartitionByRange("cutoff", "vendor", "entityId")
+    write_partitioned_by_cutoff(latest, staged)
     write_partitioned_by_cutoff(read_partitioned(spark, staged, list(LONG_COLUMNS)), current)
 
 

@@ -142,9 +142,9 @@ def reconciliation(
     )
 
     # Deliveries of published keys only, each exact repeat once.  Entities in no
-    # index never pass the semi-join, however many rows they hold.  Both the shared
-    # keys and the source records read this one distinct, so the deliveries are
-    # scanned and shuffled once.
+    # index never pass the semi-join, however many rows they hold.  The shared keys,
+    # the published cells and the source records all derive from this table, so it
+    # is stored once: the delivery table is scanned a single time per plan.
     pub_keys = lines.select(*RUN_KEYS, F.col("internalId").alias(spec.key)).distinct()
     deliveries = semi_join_checked(
         long_df.where(F.col(spec.vendor_col).isin(*spec.vendors) & F.col(spec.key).isNotNull()),
@@ -153,6 +153,10 @@ def reconciliation(
         counted=materialized,
         bound=split.where(F.col("line_no") > 0),
     ).distinct()
+    if materialized:
+        from vendorsnap.session import materialize
+
+        deliveries = materialize(deliveries)
     src_keys = deliveries.select("cutoff", spec.key).distinct()
     shared = pub_keys.join(src_keys, ["cutoff", spec.key]).select(*RUN_KEYS, spec.key)
 

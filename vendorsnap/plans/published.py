@@ -266,11 +266,18 @@ def duplicate_key_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_coverage(lines: DataFrame, long_df: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run with an extract and run vendor: keys on both sides, published only and source only."""
-    rows = X.ingest(lines)
+    """Per run with an extract and run vendor: keys on both sides, published only and source only.
+
+    The grid runs' lines are split once and stored; pages and member rows both
+    come from that copy.
+    """
+    from vendorsnap.plans.reconcile import split_run_lines
+
+    split = split_run_lines(lines, runs)
+    rows = X.ingest_bound(X.bind_split(split).where("well_formed"))
     has_data = (F.coalesce(F.col("technologydetails"), F.lit("")) != "") | (F.coalesce(F.col("totalPatents"), F.lit("")) != "")
     run_vendors = listed_vendor_runs(runs)
-    with_extract = run_vendors.join(X.pages(lines).select("index_symbol", "cutoff").distinct(), ["index_symbol", "cutoff"], "left_semi")
+    with_extract = run_vendors.join(X.pages_of(split).select("index_symbol", "cutoff").distinct(), ["index_symbol", "cutoff"], "left_semi")
     pub = rows.where(has_data).select("index_symbol", "cutoff", "vendor", F.col("internalId").alias("key")).distinct()
     pub = pub.join(F.broadcast(with_extract), ["index_symbol", "cutoff", "vendor"], "left_semi")
     src_rows = long_df.where(F.col("entityId").isNotNull()).select("cutoff", "vendor", F.col("entityId").alias("key"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from vendorsnap.functions.records import parse_records, typed_detail
 from vendorsnap.functions.scalars import date_key, is_finite, to_numeric
 from vendorsnap.plans.snapshot import as_date
-from vendorsnap.sources.extract import expected_header, header_vendors, value_of
+from vendorsnap.sources.extract import bind_split, expected_header, header_vendors, pages_of, value_of
 from vendorsnap.sources.tables import listed_vendor_runs, read_table
 from vendorsnap.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -98,13 +98,9 @@ def split_run_lines(extract_lines: DataFrame, runs: DataFrame, materialized: boo
     lines are stored once in the shared checkpoint folder.
     """
     from vendorsnap.session import materialize
-    from vendorsnap.sources.delimited import split_delimited
-    from vendorsnap.sources.extract import with_run
+    from vendorsnap.sources.extract import split_lines
 
-    split = with_run(
-        extract_lines.select("file_name", "line_no", "line", split_delimited("line", "|").alias("fields"))
-    )
-    split = _runs_semi(split, runs)
+    split = _runs_semi(split_lines(extract_lines), runs)
     return materialize(split) if materialized else split
 
 
@@ -115,12 +111,8 @@ def reconciliation(
     """Build the published and source record tables for every run in `runs`."""
     run_vendors = listed_vendor_runs(runs)
     split = split_run_lines(extract_lines, runs, materialized)
-    run_pages = split.where(F.col("line_no") == 0).select("file_name", *RUN_KEYS, F.col("fields").alias("header"))
-    bound = (
-        split.where(F.col("line_no") > 0)
-        .join(run_pages.select("file_name", "header"), "file_name")
-        .withColumn("well_formed", F.size("fields") == F.size("header"))
-    )
+    run_pages = pages_of(split)
+    bound = bind_split(split)
     lines = bound.where("well_formed").select(
         "file_name", "line_no", *RUN_KEYS, value_of(spec.published_key).alias("internalId"), "header", "fields", "line"
     )

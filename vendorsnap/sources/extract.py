@@ -49,9 +49,33 @@ def with_run(df: DataFrame) -> DataFrame:
     )
 
 
+def split_lines(extract_lines: DataFrame) -> DataFrame:
+    """Every line split into its fields once, with index_symbol and cutoff from the path."""
+    from vendorsnap.sources.delimited import split_delimited
+
+    return with_run(
+        extract_lines.select("file_name", "line_no", "line", split_delimited("line", "|").alias("fields"))
+    )
+
+
+def pages_of(split: DataFrame) -> DataFrame:
+    """One row per page of split lines: file_name, index_symbol, cutoff and its header names."""
+    return split.where(F.col("line_no") == 0).select("file_name", "index_symbol", "cutoff", F.col("fields").alias("header"))
+
+
+def bind_split(split: DataFrame) -> DataFrame:
+    """Data lines of split lines joined with their page's header, with a well_formed flag."""
+    headers = split.where(F.col("line_no") == 0).select("file_name", F.col("fields").alias("header"))
+    return (
+        split.where(F.col("line_no") > 0)
+        .join(headers, "file_name")
+        .withColumn("well_formed", F.size("fields") == F.size("header"))
+    )
+
+
 def bind_pages(extract_lines: DataFrame) -> DataFrame:
     """Data lines split and bound to their page header, with index_symbol and cutoff."""
-    return with_run(bind_to_headers(extract_lines, "|"))
+    return bind_split(split_lines(extract_lines))
 
 
 def pages(extract_lines: DataFrame) -> DataFrame:
@@ -91,7 +115,11 @@ def ingest(extract_lines: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataF
     Attribute values come from the columns named `attribute@vendor`; a column the
     page lacks is null, an empty field is ''.
     """
-    bound = bind_pages(extract_lines).where("well_formed")
+    return ingest_bound(bind_pages(extract_lines).where("well_formed"), spec)
+
+
+def ingest_bound(bound: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """`ingest` for data lines that are already split and bound to their headers."""
     per_vendor = bound.select(
         "file_name",
         "line_no",

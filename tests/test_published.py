@@ -283,3 +283,11 @@ def test_wide_export_rows(spark, odd):
             expected.append(tuple(norm(x) for x in row))
     got = export.wide_export(export.scan_export_csv(read_table(spark, odd, "export_lines")))
     assert_same(rows_of(got), expected, "wide export")
+
+
+def test_stored_ingest_reads_back_like_direct_ingest(spark, odd, scratch):
+    stored = published.extract_ingest_job(spark, odd, out=scratch)
+    direct = extract.ingest(read_table(spark, odd, "extract_lines"))
+    assert stored.columns == direct.columns
+    assert_same(rows_of(stored), rows_of(direct), "stored ingest")
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == extract.quarantine(read_table(spark, odd, "extract_lines")).count()

@@ -32,13 +32,17 @@ def run_lines(lines: DataFrame, index: str, cutoff: str) -> DataFrame:
 
 def extract_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse every page; store rows partitioned by index and cutoff and malformed lines in a quarantine."""
-    lines = _lines(spark, root)
+    from vendorsnap.session import materialize
+    from vendorsnap.sources.delimited import malformed_lines
+
     path = out or fresh_dir(spark, "extract_ingest")
+    # Lines are split once and stored; rows and quarantine both read that copy.
+    bound = X.bind_split(materialize(X.split_lines(_lines(spark, root))))
     # One extract run (index, cutoff) is bounded by its index's membership, so each
     # run's rows go to one task and every partition folder gets one file.
-    rows = X.ingest(lines).repartition("index_symbol", "cutoff")
+    rows = X.ingest_bound(bound.where("well_formed")).repartition("index_symbol", "cutoff")
     rows.write.mode("overwrite").partitionBy("index_symbol", "cutoff").parquet(f"{path}/rows")
-    X.quarantine(lines).write.mode("overwrite").parquet(f"{path}/quarantine")
+    malformed_lines(bound).write.mode("overwrite").parquet(f"{path}/quarantine")
     back = spark.read.parquet(f"{path}/rows")
     return back.select(*[F.col(c).cast("date") if c == "cutoff" else F.col(c) for c in X.INGEST_COLUMNS])
 
@@ -65,12 +69,15 @@ def scan_published(
     )
     mine = lines.where(F.col("file_name").contains(f"universe/{index}/"))
     mine = X.with_run(mine).where(F.col("cutoff").between(F.lit(d1), F.lit(d2))).drop("index_symbol", "cutoff")
-    have = X.pages(mine).select("index_symbol", "cutoff").distinct()
+    split = X.split_lines(mine)
+    have = X.pages_of(split).select("index_symbol", "cutoff").distinct()
     missing = requested.join(have, ["index_symbol", "cutoff"], "left_anti").orderBy("cutoff")
     absent = [f"{r.index_symbol}/{r.cutoff.isoformat()}" for r in missing.select("index_symbol", "cutoff").collect()]
     if absent:
         raise LookupError("no published extract for run(s): " + ", ".join(absent))
-    rows = X.ingest(mine).join(F.broadcast(requested.select("index_symbol", "cutoff")), ["index_symbol", "cutoff"], "left_semi")
+    rows = X.ingest_bound(X.bind_split(split).where("well_formed")).join(
+        F.broadcast(requested.select("index_symbol", "cutoff")), ["index_symbol", "cutoff"], "left_semi"
+    )
     if vendors is None:
         wanted = listed_vendor_runs(requested).select("index_symbol", "cutoff", "vendor")
         rows = rows.join(F.broadcast(wanted), ["index_symbol", "cutoff", "vendor"], "left_semi")
@@ -208,11 +215,12 @@ def extract_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 
 def membership_changes(lines: DataFrame) -> DataFrame:
     """Members joining and leaving each index between consecutive published cutoffs."""
-    members = X.bind_pages(lines).select(
+    split = X.split_lines(lines)
+    members = X.bind_split(split).select(
         "index_symbol", "cutoff", X.value_of(DEFAULT_SPEC.published_key).alias("internalId")
     ).distinct()
     # Published cutoffs per index: a small table (one row per extract).
-    cutoffs = X.pages(lines).select("index_symbol", "cutoff").distinct()
+    cutoffs = X.pages_of(split).select("index_symbol", "cutoff").distinct()
     w = Window.partitionBy("index_symbol").orderBy("cutoff")
     steps = cutoffs.withColumn("previous_cutoff", F.lag("cutoff").over(w)).where(F.col("previous_cutoff").isNotNull())
     # Members of each cutoff and of its predecessor, stacked with a flag and grouped once.

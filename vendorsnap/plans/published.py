@@ -11,7 +11,7 @@ from vendorsnap.plans.snapshot import as_date
 from vendorsnap.session import fresh_dir
 from vendorsnap.sources import extract as X
 from vendorsnap.sources.tables import listed_vendor_runs, read_table
-from vendorsnap.spec import DEFAULT_SPEC, DETAIL_FIELDS, LISTED_VENDORS, PUBLISHED_ATTRIBUTES
+from vendorsnap.spec import DEFAULT_SPEC, LISTED_VENDORS, PUBLISHED_ATTRIBUTES
 
 DEFAULT_INDEX = "XMV1"
 DEFAULT_CUTOFF = "2024-12-31"

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendorsnap.functions.records import parse_records, typed_detail
-from vendorsnap.functions.scalars import date_key, is_finite, to_numeric
+from vendorsnap.functions.scalars import is_finite, to_numeric
 from vendorsnap.plans.snapshot import as_date
 from vendorsnap.sources.extract import bind_split, expected_header, header_vendors, pages_of, value_of
 from vendorsnap.sources.tables import listed_vendor_runs, read_table

@@ -291,3 +291,19 @@ def test_stored_ingest_reads_back_like_direct_ingest(spark, odd, scratch):
     assert stored.columns == direct.columns
     assert_same(rows_of(stored), rows_of(direct), "stored ingest")
     assert spark.read.parquet(f"{scratch}/quarantine").count() == extract.quarantine(read_table(spark, odd, "extract_lines")).count()
+
+
+def test_scan_published_range(spark, sf001):
+    got = published.scan_published_job(spark, sf001, index="XMV1", start="2024-11-01", end="2024-12-31")
+    grid = {(g["index_symbol"], g["cutoff"]): g["vendor_items"].split(",") for g in brute.table(sf001, "run_grid")}
+    expected = set()
+    for r in brute_ingest(sf001):
+        key = (r[2], r[3])
+        if r[2] == "XMV1" and dt.date(2024, 11, 1) <= r[3] <= dt.date(2024, 12, 31) and key in grid and r[5] in grid[key]:
+            expected.add(tuple(norm(x) for x in r[2:]))
+    assert_same(rows_of(got), list(expected), "scan_published")
+
+
+def test_scan_published_names_missing_runs(spark, sf001):
+    with pytest.raises(LookupError, match="XMV1/2024-10-31"):
+        published.scan_published_job(spark, sf001, index="XMV1", start="2024-10-01", end="2024-12-31")

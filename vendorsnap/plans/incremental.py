@@ -40,8 +40,22 @@ def _applied_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(*parts) if parts else None
 
 
-def _record_batches(rows: DataFrame, path: str) -> None:
-    rows.select("batch_id").distinct().write.mode("overwrite").parquet(f"{path}/part-{uuid.uuid4().hex}")
+def _record_batches(spark: SparkSession, batch_ids: list[int], path: str) -> None:
+    spark.createDataFrame([(b,) for b in batch_ids], "batch_id bigint").write.mode("overwrite").parquet(
+        f"{path}/part-{uuid.uuid4().hex}"
+    )
+
+
+def _pending(spark: SparkSession, store: str, deliveries: DataFrame) -> tuple[DataFrame, list[tuple]]:
+    """Rows of batches not applied yet, and their distinct (batch_id, cutoff) pairs.
+
+    The pairs are one small aggregate (new batches times the cutoffs they
+    touch), gathered once to decide what to rebuild and which batches to record.
+    """
+    applied = _applied_batches(spark, f"{store}/applied")
+    pending = deliveries if applied is None else deliveries.join(F.broadcast(applied), "batch_id", "left_anti")
+    pairs = [(r.batch_id, r.cutoff) for r in pending.select("batch_id", "cutoff").distinct().collect()]
+    return pending, pairs
 
 
 def merge_deliveries(spark: SparkSession, store: str, rows: DataFrame) -> None:
@@ -84,11 +98,10 @@ def delivery_upsert(spark: SparkSession, store: str, deliveries: DataFrame) -> D
     Applied batch ids are recorded after the merge, so a stop before that point
     only means the batches are merged again, which changes nothing.
     """
-    applied = _applied_batches(spark, f"{store}/applied")
-    pending = deliveries if applied is None else deliveries.join(applied, "batch_id", "left_anti")
-    if not pending.isEmpty():
+    pending, pairs = _pending(spark, store, deliveries)
+    if pairs:
         merge_deliveries(spark, store, pending)
-        _record_batches(pending, f"{store}/applied")
+        _record_batches(spark, sorted({b for b, _ in pairs}), f"{store}/applied")
     return read_partitioned(spark, f"{store}/current", list(LONG_COLUMNS))
 
 
@@ -103,21 +116,18 @@ def delivery_upsert_job(spark: SparkSession, root: str, store: str | None = None
 def refresh_snapshot_partitions(spark: SparkSession, store: str, deliveries: DataFrame, runs: DataFrame) -> DataFrame:
     """Rebuild only the grid cutoffs that batches not yet applied touch, replacing those partitions whole.
 
-    The touched cutoffs are a subset of the run grid's dates (a fixed, small set),
-    so they are collected to filter the rebuild, which then reads every row of
-    just those cutoffs.
+    The pending (batch, cutoff) pairs are gathered once; the touched cutoffs, a
+    subset of the run grid's dates, filter the rebuild, which then reads every
+    row of just those cutoffs (a pushed-down filter on the delivery table).
     """
-    applied = _applied_batches(spark, f"{store}/applied")
-    pending = deliveries if applied is None else deliveries.join(applied, "batch_id", "left_anti")
-    touched = [
-        r.cutoff
-        for r in pending.select("cutoff").distinct().join(F.broadcast(grid_cutoffs(runs)), "cutoff", "left_semi").collect()
-    ]
+    _, pairs = _pending(spark, store, deliveries)
+    grid = {r.cutoff for r in grid_cutoffs(runs).collect()}
+    touched = sorted({c for _, c in pairs if c in grid})
     if touched:
-        rebuilt = wide_snapshot(deliveries.where(F.col("cutoff").isin(touched)))
+        rebuilt = wide_snapshot(deliveries.where(F.col("cutoff").isin(touched)), by_range=True)
         write_partitioned_by_cutoff(rebuilt, f"{store}/wide")
-    if not pending.isEmpty():
-        _record_batches(pending, f"{store}/applied")
+    if pairs:
+        _record_batches(spark, sorted({b for b, _ in pairs}), f"{store}/applied")
     template = wide_snapshot(deliveries.limit(0))
     if not path_exists(spark, f"{store}/wide"):
         return template

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendorsnap.operators.joins import anti_join_checked
 from vendorsnap.plans.reconcile import VERDICT_COLUMNS, reconcile_history
 from vendorsnap.plans.snapshot import grid_cutoffs, read_partitioned, wide_snapshot, write_partitioned_by_cutoff
 from vendorsnap.session import complete_parts, fresh_dir, path_exists
@@ -53,7 +54,7 @@ def _pending(spark: SparkSession, store: str, deliveries: DataFrame) -> tuple[Da
     touch), gathered once to decide what to rebuild and which batches to record.
     """
     applied = _applied_batches(spark, f"{store}/applied")
-    pending = deliveries if applied is None else deliveries.join(F.broadcast(applied), "batch_id", "left_anti")
+    pending = deliveries if applied is None else anti_join_checked(deliveries, applied.distinct(), ["batch_id"])
     pairs = [(r.batch_id, r.cutoff) for r in pending.select("batch_id", "cutoff").distinct().collect()]
     return pending, pairs
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from vendorsnap.functions.records import parse_records, typed_detail
 from vendorsnap.functions.scalars import is_finite, to_numeric
+from vendorsnap.operators.joins import semi_join_checked
 from vendorsnap.plans.snapshot import as_date
 from vendorsnap.sources.extract import bind_split, expected_header, header_vendors, pages_of, value_of
 from vendorsnap.sources.tables import listed_vendor_runs, read_table
@@ -67,29 +68,6 @@ def _runs_semi(df: DataFrame, runs: DataFrame) -> DataFrame:
     return df.join(F.broadcast(runs.select(*RUN_KEYS).distinct()), RUN_KEYS, "left_semi")
 
 
-# Most published (cutoff, key) pairs broadcast to every task for the delivery
-# semi-join; about 50 bytes each, so at most some 50 MB.
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
-def semi_join_checked(big: DataFrame, keys: DataFrame, on: list[str], counted: bool = True,
-                      limit: int = BROADCAST_KEY_LIMIT, bound: DataFrame | None = None) -> DataFrame:
-    """Rows of `big` whose `on` columns appear in `keys`.
-
-    The key set is counted first; when it holds at most `limit` rows it is
-    broadcast, so `big` is filtered where it is read and never shuffled for the
-    join (a key that holds a large share of `big` but is not in `keys` costs
-    nothing).  Beyond the limit the semi-join is shuffled, where adaptive
-    execution splits skewed partitions.  With `counted` false the choice is left
-    to adaptive execution's own size measurement.  `bound`, when given, is a
-    cheaper table with at least as many rows as `keys` (such as the lines the
-    keys come from), counted instead of the keys themselves.
-    """
-    if counted and (bound if bound is not None else keys).count() <= limit:
-        return big.join(F.broadcast(keys), on, "left_semi")
-    return big.join(keys, on, "left_semi")
-
-
 def split_run_lines(extract_lines: DataFrame, runs: DataFrame, materialized: bool = True) -> DataFrame:
     """Lines of the grid runs' pages split into fields once, with index_symbol and cutoff.
 

@@ -82,3 +82,27 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same(one, many, job.__name__)
+
+
+def test_reconciliation_reads_each_input_once(spark, sf0001):
+    from vendorsnap.sources.tables import read_table
+
+    rec = reconcile.reconciliation(
+        read_table(spark, sf0001, "tech_stats"), read_table(spark, sf0001, "extract_lines"),
+        read_table(spark, sf0001, "run_grid"),
+    )
+    text = plan_text(reconcile.verdicts(rec, reconcile.pair_records(rec)))
+    # split lines and the members' deliveries were each stored once; the plan reads the stored copies
+    assert "tech_stats.parquet" not in text
+    assert "extract_lines.parquet" not in text
+
+
+def test_cell_comparison_reads_each_input_once(spark, sf0001):
+    from vendorsnap.sources.tables import read_table
+
+    df = alignment.compare_wide(
+        read_table(spark, sf0001, "extract_lines"), read_table(spark, sf0001, "tech_stats"),
+        read_table(spark, sf0001, "run_grid"),
+    )
+    text = plan_text(df)
+    assert "tech_stats.parquet" not in text and "extract_lines.parquet" not in text

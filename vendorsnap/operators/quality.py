@@ -196,62 +196,62 @@ def _long(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tech_stats")
 
 
-def null_profile_job(spark, root):
+def null_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """Nulls, NaN and null-like text per cutoff, vendor and column of the deliveries."""
     return null_profile(_long(spark, root))
 
 
-def owner_conflicts_job(spark, root):
+def owner_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     """Entities delivered with more than one owner spelling by one vendor at one cutoff."""
     return owner_conflicts(_long(spark, root))
 
 
-def restatements_job(spark, root):
+def restatements_job(spark: SparkSession, root: str) -> DataFrame:
     """Grains delivered in more than one version, with first and last arrival and totals."""
     return restatements(_long(spark, root))
 
 
-def late_deliveries_job(spark, root):
+def late_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows that landed five or more days after their cutoff, with the lag in days."""
     return late_deliveries(_long(spark, root))
 
 
-def stray_cutoffs_job(spark, root):
+def stray_cutoffs_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose cutoff is not a run-grid date, counted per cutoff and vendor."""
     return stray_cutoffs(_long(spark, root), read_table(spark, root, "run_grid"))
 
 
-def unlisted_vendor_rows_job(spark, root):
+def unlisted_vendor_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows of vendor labels outside the listed datasets, per label and cutoff."""
     return unlisted_vendor_rows(_long(spark, root))
 
 
-def vendor_overlap_matrix_job(spark, root):
+def vendor_overlap_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     """Per cutoff, how many entities each combination of listed vendors covers."""
     return vendor_overlap_matrix(_long(spark, root))
 
 
-def approx_entity_coverage_job(spark, root):
+def approx_entity_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct entities and exact rows per cutoff and vendor."""
     return approx_entity_coverage(_long(spark, root))
 
 
-def attribute_history_job(spark, root):
+def attribute_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Each entity's total patents per vendor over the grid cutoffs, with the change since the last one."""
     return attribute_history(_long(spark, root), read_table(spark, root, "run_grid"))
 
 
-def distinct_rows_job(spark, root):
+def distinct_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct entity attribute rows per cutoff and vendor; conflicting rows all stay."""
     return distinct_rows(_long(spark, root))
 
 
-def dedup_first_job(spark, root):
+def dedup_first_job(spark: SparkSession, root: str) -> DataFrame:
     """The first delivered whole row per cutoff, vendor and entity."""
     return dedup_first(_long(spark, root))
 
 
-def pivot_first_job(spark, root, cutoff: str = "2024-12-31"):
+def pivot_first_job(spark: SparkSession, root: str, cutoff: str = "2024-12-31") -> DataFrame:
     """First rows at a cutoff pivoted into one row per entity with attribute__vendor columns."""
     from vendorsnap.operators.reshape import pivot_first
     from vendorsnap.plans.snapshot import at_cutoff
@@ -260,14 +260,14 @@ def pivot_first_job(spark, root, cutoff: str = "2024-12-31"):
     return pivot_first(dedup_first(rows))
 
 
-def nest_records_job(spark, root):
+def nest_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Each cutoff, vendor and entity's raw technology rows as one sorted list."""
     from vendorsnap.operators.reshape import nest_records
 
     return nest_records(_long(spark, root))
 
 
-def number_occurrences_job(spark, root):
+def number_occurrences_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows sharing a cutoff, vendor, entity and technology numbered in field order."""
     from vendorsnap.operators.reshape import number_occurrences
 
@@ -281,17 +281,17 @@ def number_occurrences_job(spark, root):
     ).withColumn("occurrence", F.col("occurrence").cast("int"))
 
 
-def union_distinct_job(spark, root):
+def union_distinct_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the listed vendors, each distinct row once (one scan, one hashed distinct)."""
     return _long(spark, root).where(F.col("vendor").isin(*LISTED_VENDORS)).distinct()
 
 
-def filter_vendor_job(spark, root, vendor: str = "TechTrendLithiumBatteries"):
+def filter_vendor_job(spark: SparkSession, root: str, vendor: str = "TechTrendLithiumBatteries") -> DataFrame:
     """All rows of one vendor dataset, matched exactly."""
     return _long(spark, root).where(F.col("vendor") == F.lit(vendor))
 
 
-def project_detail_columns_job(spark, root):
+def project_detail_columns_job(spark: SparkSession, root: str) -> DataFrame:
     """The technology detail columns of every delivery row, with its keys."""
     return _long(spark, root).select(
         "cutoff", "vendor", "entityId", "technologyName", "technologyCode",
@@ -299,7 +299,7 @@ def project_detail_columns_job(spark, root):
     )
 
 
-def stringify_details_job(spark, root):
+def stringify_details_job(spark: SparkSession, root: str) -> DataFrame:
     """Every detail value of the delivery rows rendered as text."""
     from vendorsnap.functions.scalars import double_text, int_or_blank
 
@@ -311,7 +311,7 @@ def stringify_details_job(spark, root):
     )
 
 
-def blank_null_tokens_job(spark, root):
+def blank_null_tokens_job(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct technology name and code with nan/none spellings blanked."""
     from vendorsnap.functions.scalars import blank_null_tokens
 
@@ -322,14 +322,14 @@ def blank_null_tokens_job(spark, root):
     return values.select("value", blank_null_tokens("value").alias("cleaned"))
 
 
-def fill_blank_job(spark, root):
+def fill_blank_job(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct owner with missing turned into empty text."""
     from vendorsnap.functions.scalars import fill_blank
 
     return _long(spark, root).select("owner").distinct().select("owner", fill_blank("owner").alias("filled"))
 
 
-def int_or_blank_job(spark, root):
+def int_or_blank_job(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct world-class count as integer text, or empty text when unusable."""
     from vendorsnap.functions.scalars import int_or_blank
 
@@ -533,12 +533,12 @@ def batch_summary(long_df: DataFrame) -> DataFrame:
     )
 
 
-def vendor_coverage_changes_job(spark, root):
+def vendor_coverage_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """Entities each listed vendor started and stopped delivering between its cutoffs."""
     return vendor_coverage_changes(_long(spark, root))
 
 
-def batch_summary_job(spark, root):
+def batch_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """What each delivery batch brought and when it landed."""
     return batch_summary(_long(spark, root))
 

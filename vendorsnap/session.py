@@ -31,16 +31,15 @@ def build_session(master: str | None = None, app_name: str = "vendorsnap") -> Sp
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write.
 
-    On a cluster this is the folder named by `spark.checkpoint.dir`, which every
-    executor can reach.  Only when the setting is absent (a local session) is a
-    fresh temporary folder created and registered as the checkpoint folder.
+    On a cluster this is the folder named by `spark.checkpoint.dir` (or the
+    context's checkpoint folder), which every executor can reach.  Only when
+    neither is set (a local session) is a fresh temporary folder created and
+    registered as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        # The setting cannot change in a running session; the context's folder can.
         root = tempfile.mkdtemp(prefix="vendorsnap-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -135,6 +135,11 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, into: str = "found"
     return docs.withColumn(into, found)
 
 
+def uncontaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no window of a benchmark item, with all their columns."""
+    return mark_contaminated(docs, benchmark, into="_found").where("_found.n_hit = 0").drop("_found")
+
+
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, those inside benchmark windows, and a digest of the items found."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")

@@ -75,11 +75,18 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_c
     halves = sorted({r["half"] for r in seeds})
 
     texts = _shingles(docs, F.col(text_col), [F.col(id_col).alias("doc_id")])
-    hits = lambda half: F.filter(F.transform("shingles", lambda s, i: F.when(s.isin([r["shingle"] for r in seeds if r["half"] == half]), i)), lambda i: i.isNotNull())
+    any_seed, of_half = sorted({r["shingle"] for r in seeds}), lambda half: [r["shingle"] for r in seeds if r["half"] == half]
+    # No filter here: Spark would move it to where the words are cut and cut them anew for each one.
+    places = F.filter(F.transform("shingles", lambda s, i: F.when(s.isin(any_seed), i)), lambda i: i.isNotNull())
+    marked = texts.select("doc_id", "shingles", places.alias("places"))
+    hits = lambda half: F.filter("places", lambda i: F.get("shingles", i).isin(of_half(half)))
     starts = lambda half: F.flatten(F.transform(hits(half), lambda i: F.array(F.floor(i / half) * half, F.greatest(F.floor(i / half) - 1, F.lit(0)) * half)))
-    any_hit = F.exists("shingles", lambda s: s.isin(sorted({r["shingle"] for r in seeds})))
-    marked = texts.where(any_hit)
-    cut = [F.transform(F.array_distinct(starts(half)), lambda at, half=half: F.struct(F.lit(half).alias("half"), at.cast("int").alias("first_word"), F.slice("shingles", at.cast("int") + 1, F.lit(2 * half)).alias("window"))) for half in halves]
+
+    def windows_of(half: int) -> Column:
+        window = lambda at: F.struct(F.lit(half).alias("half"), at.cast("int").alias("first_word"), F.slice("shingles", at.cast("int") + 1, F.lit(2 * half)).alias("window"))
+        return F.transform(F.array_distinct(starts(half)), window)
+
+    cut = [windows_of(half) for half in halves]
     windows = marked.select("doc_id", F.inline(F.concat(*cut)) if cut else F.inline(F.array().cast("array<struct<half: int, first_word: int, window: array<bigint>>>")))
     banded = windows.select("doc_id", "half", "first_word", "window", F.inline(_bands("window"))).select("doc_id", "half", "first_word", "window", "band", F.col("least.value").alias("value"))
     contained = F.size(F.array_intersect("own", "window")) / F.size("own")

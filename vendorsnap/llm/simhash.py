@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorsnap.llm.components import component_labels, local_roots
+from vendorsnap.operators.joins import anti_join_checked
 from vendorsnap.session import materialize
 from vendorsnap.sources.tables import read_table
 
@@ -131,6 +132,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     )
 
 
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """Keep the document with the smallest id of each near-duplicate group, with all columns.
+
+    Rows that repeat an id stay or go together; rows without an id stay.
+    """
+    later = materialize(near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct())
+    return anti_join_checked(docs, later, ["doc_id"])
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, root, "documents"))

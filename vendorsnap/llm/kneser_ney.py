@@ -28,6 +28,8 @@ U64 = np.uint64
 BEGIN, END = U64(0x5851F42D4C957F2D), U64(0x14057B7EF767814F)
 #: Tokens that a task counts before it passes the counts on.
 COUNTED_TOKENS = 1 << 21
+#: Entries in one cell of an exchange; Spark handles cells of some kilobytes best.
+CELL_ROWS = 1 << 11
 
 
 class Discounts(NamedTuple):
@@ -98,8 +100,8 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _bulk(part: np.ndarray, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row for each part, in ascending order, with the bytes of its stretch of each column."""
-    cuts = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)])) if len(part) else np.zeros(1, np.int64)
+    """Rows of a part, in ascending order, with the bytes of up to CELL_ROWS entries of each column."""
+    cuts = np.union1d(np.flatnonzero(part[1:] != part[:-1]) + 1, np.append(np.arange(0, len(part), CELL_ROWS), len(part)))
     spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
     names = ["part", *(f"c{i}" for i in range(len(columns)))]
     yield pa.RecordBatch.from_arrays([pa.array([int(part[a]) for a, _ in spans], pa.int32()), *(pa.array([c[a:b].tobytes() for a, b in spans], pa.binary()) for c in columns)], names)

@@ -157,7 +157,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as WARC files, read them back and return each capture's payload and the page it refers to."""
     folder = fresh_dir(spark, "captures")
     write_captures(read_table(spark, root, "pages"), folder)
-    captures = assemble_captures(read_records(spark, folder, keep_payload=False))
+    captures = assemble_captures(materialize(read_records(spark, folder, keep_payload=False)))
     fields = F.flatten(F.transform("metadata", lambda m: m["fields"]))
     page = F.filter(fields, lambda f: f["name"] == "page_id")
     rows = materialize(captures.select(F.get(page, F.lit(0))["value"].cast("long").alias("page_id"), "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type"), "record_id", F.col("refers_to").alias("target")))

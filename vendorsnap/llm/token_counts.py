@@ -14,6 +14,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -116,8 +117,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
         for group in _text_groups(texts):
             cut = [pieces(text) for text in group]
             if len(cache) > CACHED_PIECES or not cache:
+                # Pieces that are common but not in the table are met early, so the oldest ones stay.
+                oldest = list(islice(cache.items(), CACHED_PIECES // 4))
                 cache.clear()
                 cache.update(frequent)
+                cache.update(oldest)
             if missing := set().union(*cut).difference(cache):
                 cache.update(piece_lengths(definition, list(missing)))
             for text, parts in zip(group, cut, strict=True):

@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE = 2048
 BATCH_SEQUENCES = 256
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 18
 
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -63,7 +64,10 @@ def encode_texts(definition: str, texts: list[str], end_id: int) -> list[bytes]:
     tokenizer, kind, known = _encoder(definition)
     cut = [text.encode().split() for text in texts]
     if len(known) > CACHED_WORDS:
+        # Frequent words are met early, so the oldest ones stay.
+        oldest = list(islice(known.items(), CACHED_WORDS // 4))
         known.clear()
+        known.update(oldest)
     if missing := list(set().union(*cut).difference(known)):
         found = tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
         known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(missing, found, strict=True))

@@ -294,16 +294,26 @@ def test_stored_ingest_reads_back_like_direct_ingest(spark, odd, scratch):
 
 
 def test_scan_published_range(spark, sf001):
-    got = published.scan_published_job(spark, sf001, index="XMV1", start="2024-11-01", end="2024-12-31")
+    got = published.scan_published_job(spark, sf001, index="XMV1", start="2024-10-01", end="2024-12-31")
     grid = {(g["index_symbol"], g["cutoff"]): g["vendor_items"].split(",") for g in brute.table(sf001, "run_grid")}
-    expected = set()
+    text = {(r["file_name"], r["line_no"]): r["line"] for r in brute.table(sf001, "extract_lines")}
+    expected = {}
     for r in brute_ingest(sf001):
         key = (r[2], r[3])
-        if r[2] == "XMV1" and dt.date(2024, 11, 1) <= r[3] <= dt.date(2024, 12, 31) and key in grid and r[5] in grid[key]:
-            expected.add(tuple(norm(x) for x in r[2:]))
-    assert_same(rows_of(got), list(expected), "scan_published")
+        if r[2] == "XMV1" and dt.date(2024, 10, 1) <= r[3] <= dt.date(2024, 12, 31) and key in grid and r[5] in grid[key]:
+            expected[r[2], r[3], text[r[0], r[1]], r[5]] = tuple(norm(x) for x in (r[2], r[3], True, *r[4:]))
+    missing = tuple(norm(x) for x in ("XMV1", dt.date(2024, 10, 31), False, *[None] * 7))
+    assert_same(rows_of(got), [*expected.values(), missing], "scan_published")
 
 
-def test_scan_published_names_missing_runs(spark, sf001):
+def test_strict_scan_published_names_missing_runs(spark, sf001):
     with pytest.raises(LookupError, match="XMV1/2024-10-31"):
-        published.scan_published_job(spark, sf001, index="XMV1", start="2024-10-01", end="2024-12-31")
+        published.scan_published_job(spark, sf001, index="XMV1", start="2024-10-01", end="2024-12-31", strict=True)
+
+
+def test_equal_rows_of_different_lines_both_stay(spark):
+    """Lines made up for the test: two differ only in a column that no vendor attribute uses."""
+    texts = ["internalId|note|owner@V", "X1|a|Me", "X1|b|Me", "X1|a|Me"]
+    lines = spark.createDataFrame([("universe/I/20240131/page-0.psv", i, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
+    runs = spark.createDataFrame([("I", dt.date(2024, 1, 31), "V")], "index_symbol string, cutoff date, vendor_items string")
+    assert published.scan_published(lines, runs, "I", "2024-01-01", "2024-12-31").count() == 2

@@ -1,5 +1,7 @@
 """Storage helpers: fresh folders under the shared root, and checkpointed tables that keep their rows."""
 
+import pytest
+
 from vendorsnap.session import fresh_dir, materialize, storage_root
 
 
@@ -13,3 +15,19 @@ def test_materialize_keeps_rows(spark):
     df = spark.range(100).selectExpr("id", "id % 7 AS k")
     stored = materialize(df)
     assert sorted(stored.collect()) == sorted(df.collect())
+
+
+class Cluster:
+    """A session as far as the storage root looks at it, on a cluster without a shared folder."""
+
+    class conf:
+        get = staticmethod(lambda name, default: default)
+
+    class sparkContext:
+        master = "spark://host:7077"
+        getCheckpointDir = staticmethod(lambda: None)
+
+
+def test_no_machine_local_folder_on_a_cluster():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage_root(Cluster)

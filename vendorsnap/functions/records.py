@@ -17,6 +17,7 @@ JSON_READ_OPTIONS = {
 }
 
 _RECORDS_AS_MAPS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+_HELD_RECORDS = T.StructType([T.StructField("r", T.ArrayType(_RECORDS_AS_MAPS))])
 
 
 def typed_detail(prefix: str = "") -> Column:
@@ -65,27 +66,29 @@ def parse_records(text: Column | str, fields: tuple[str, ...] = DETAIL_FIELDS) -
     'missing_field' (unknown wins).  Records keep the values as written, as text.
     """
     t = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(t)
-    as_maps = F.from_json(t, _RECORDS_AS_MAPS, JSON_READ_OPTIONS)
+    # Held in an object and a list, the cell must end where its own list does: text after that breaks the JSON.
+    held = F.from_json(F.concat(F.lit('{"r":['), t, F.lit("]}")), _HELD_RECORDS, JSON_READ_OPTIONS)["r"]
     wanted = F.array(*[F.lit(f) for f in fields])
-    shaped = trimmed.startswith("[") & trimmed.endswith("]")
-    malformed = (
-        ~shaped | as_maps.isNull() | F.exists(as_maps, lambda m: m.isNull())
-    )
-    unknown = F.exists(as_maps, lambda m: F.size(F.array_except(F.map_keys(m), wanted)) > 0)
-    missing = F.exists(as_maps, lambda m: F.size(F.array_except(wanted, F.map_keys(m))) > 0)
-    reason = (
-        F.when(t.isNull() | (trimmed == ""), F.lit(None))
-        .when(malformed, F.lit("malformed"))
-        .when(unknown, F.lit("unknown_field"))
-        .when(missing, F.lit("missing_field"))
-    )
-    records = F.transform(
-        as_maps, lambda m: F.struct(*[m.getItem(f).alias(f) for f in fields])
-    ).cast(T.ArrayType(TEXT_DETAIL_TYPE))
-    blank = t.isNull() | (trimmed == "")
-    return F.struct(
-        F.when(~blank & reason.isNull(), records).alias("records"),
-        reason.isNull().alias("ok"),
-        reason.alias("reason"),
-    )
+    trimmed = F.trim(t)
+    listed = trimmed.startswith("[") & trimmed.endswith("]")
+
+    def checked(maps: Column) -> Column:
+        malformed = ~listed | maps.isNull() | F.exists(maps, lambda m: m.isNull())
+        unknown = F.exists(maps, lambda m: F.size(F.array_except(F.map_keys(m), wanted)) > 0)
+        missing = F.exists(maps, lambda m: F.size(F.array_except(wanted, F.map_keys(m))) > 0)
+        blank = t.isNull() | (trimmed == "")
+        reason = (
+            F.when(blank, F.lit(None))
+            .when(malformed, F.lit("malformed"))
+            .when(unknown, F.lit("unknown_field"))
+            .when(missing, F.lit("missing_field"))
+        )
+        records = F.transform(maps, lambda m: F.struct(*[m.getItem(f).alias(f) for f in fields])).cast(T.ArrayType(TEXT_DETAIL_TYPE))
+        return F.struct(
+            F.when(~blank & reason.isNull(), records).alias("records"),
+            reason.isNull().alias("ok"),
+            reason.alias("reason"),
+        )
+
+    # A lambda's argument is computed once, however often the checks use it.
+    return F.transform(F.array(F.when(F.size(held) == 1, held[0])), checked)[0]

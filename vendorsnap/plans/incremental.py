@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vendorsnap.operators.joins import anti_join_checked
 from vendorsnap.plans.reconcile import VERDICT_COLUMNS, reconcile_history
 from vendorsnap.plans.snapshot import grid_cutoffs, read_partitioned, wide_snapshot, write_partitioned_by_cutoff
-from vendorsnap.session import complete_parts, fresh_dir, path_exists
+from vendorsnap.session import complete_parts, fresh_dir, materialize, path_exists
 from vendorsnap.sources.tables import read_table
 from vendorsnap.spec import LONG_COLUMNS
 
@@ -62,33 +62,38 @@ def _pending(spark: SparkSession, store: str, deliveries: DataFrame) -> tuple[Da
 def merge_deliveries(spark: SparkSession, store: str, rows: DataFrame) -> None:
     """Merge delivery rows into the current table at `store`.
 
-    Null-key rows go to `store/rejects` (replacing that batch's rejects, so a
-    repeated merge writes them once).  For the cutoffs the rows touch, the stored
+    Null-key rows join their batch's rows in `store/rejects`, each distinct row once,
+    so a batch may come in several parts and a repeated merge adds nothing.  For the cutoffs the rows touch, the stored
     rows and the new rows are reduced to the latest row per grain, staged, and
     the staged partitions replace those cutoffs in `store/current`; other cutoffs
     are not rewritten.  Merging the same rows twice changes nothing.
     """
     rows = rows.select(*LONG_COLUMNS)
+    rejected, rejects = rows.where(F.col("entityId").isNull()), f"{store}/rejects"
+    if path_exists(spark, rejects):
+        known = read_partitioned(spark, rejects, rows).join(rejected.select("batch_id").distinct(), "batch_id", "left_semi")
+        rejected = rejected.unionByName(known)
     (
-        rows.where(F.col("entityId").isNull())
+        # Stored first, since the partitions that it reads are replaced.
+        materialize(rejected.distinct())
         .repartition("batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
-        .parquet(f"{store}/rejects")
+        .parquet(rejects)
     )
     good = rows.where(F.col("entityId").isNotNull())
     current = f"{store}/current"
     if path_exists(spark, current):
         touched = good.select("cutoff").distinct()
-        stored = read_partitioned(spark, current, list(LONG_COLUMNS)).join(touched, "cutoff", "left_semi")
+        stored = read_partitioned(spark, current, rows).join(touched, "cutoff", "left_semi")
         good = stored.unionByName(good)
     staged = fresh_dir(spark, "delivery_staging")
     # After the (map-side combined) reduction, rows are range-partitioned by grain so
     # that each task covers one or two cutoffs: few files per cutoff partition.
     latest = latest_per_grain(good).repartitionByRange("cutoff", "vendor", "entityId")
     write_partitioned_by_cutoff(latest, staged)
-    write_partitioned_by_cutoff(read_partitioned(spark, staged, list(LONG_COLUMNS)), current)
+    write_partitioned_by_cutoff(read_partitioned(spark, staged, rows), current)
 
 
 def delivery_upsert(spark: SparkSession, store: str, deliveries: DataFrame) -> DataFrame:
@@ -103,7 +108,7 @@ def delivery_upsert(spark: SparkSession, store: str, deliveries: DataFrame) -> D
     if pairs:
         merge_deliveries(spark, store, pending)
         _record_batches(spark, sorted({b for b, _ in pairs}), f"{store}/applied")
-    return read_partitioned(spark, f"{store}/current", list(LONG_COLUMNS))
+    return read_partitioned(spark, f"{store}/current", deliveries.select(*LONG_COLUMNS))
 
 
 def delivery_upsert_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

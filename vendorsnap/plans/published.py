@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vendorsnap.functions.records import parse_records
 from vendorsnap.functions.scalars import normalize_quotes, numeric_or_original, to_numeric
-from vendorsnap.plans.snapshot import as_date
+from vendorsnap.plans.snapshot import as_date, read_partitioned
 from vendorsnap.session import fresh_dir
 from vendorsnap.sources import extract as X
 from vendorsnap.sources.tables import listed_vendor_runs, read_table
@@ -41,10 +41,10 @@ def extract_ingest_job(spark: SparkSession, root: str, out: str | None = None) -
     # One extract run (index, cutoff) is bounded by its index's membership, so each
     # run's rows go to one task and every partition folder gets one file.
     rows = X.ingest_bound(bound.where("well_formed")).repartition("index_symbol", "cutoff")
+    rows = rows.select(*X.INGEST_COLUMNS)
     rows.write.mode("overwrite").partitionBy("index_symbol", "cutoff").parquet(f"{path}/rows")
     malformed_lines(bound).write.mode("overwrite").parquet(f"{path}/quarantine")
-    back = spark.read.parquet(f"{path}/rows")
-    return back.select(*[F.col(c).cast("date") if c == "cutoff" else F.col(c) for c in X.INGEST_COLUMNS])
+    return read_partitioned(spark, f"{path}/rows", rows)
 
 
 def scan_extract_raw_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -56,45 +56,42 @@ def scan_extract_raw_job(spark: SparkSession, root: str, out: str | None = None)
 
 
 def scan_published(
-    lines: DataFrame, runs: DataFrame, index: str, start: str, end: str, vendors: list[str] | None = None
+    lines: DataFrame, runs: DataFrame, index: str, start: str, end: str, vendors: list[str] | None = None, strict: bool = False
 ) -> DataFrame:
-    """Ingested rows of one index over a date range for a vendor list; fails naming runs without an extract.
+    """Ingested rows of one index over a date range for a vendor list, and whether each requested run was there.
 
-    Only the requested index's pages are read (a pushed-down path condition), and
-    pages outside the date range are dropped before parsing.
+    A run without a page gives one row with `fetched` false; with `strict` any such run raises instead.  Identical
+    lines of a run count once.  Only the requested index's pages are read (a pushed-down path condition), and pages
+    outside the date range are dropped before parsing.
     """
     d1, d2 = as_date(start), as_date(end)
-    requested = runs.where(
-        (F.col("index_symbol") == index) & F.col("cutoff").between(F.lit(d1), F.lit(d2))
-    )
-    mine = lines.where(F.col("file_name").contains(f"universe/{index}/"))
-    mine = X.with_run(mine).where(F.col("cutoff").between(F.lit(d1), F.lit(d2))).drop("index_symbol", "cutoff")
+    run = ["index_symbol", "cutoff"]
+    requested = runs.where((F.col("index_symbol") == index) & F.col("cutoff").between(F.lit(d1), F.lit(d2)))
+    mine = lines.where(F.col("file_name").startswith(f"universe/{index}/"))
+    mine = X.with_run(mine).where(F.col("cutoff").between(F.lit(d1), F.lit(d2))).drop(*run)
     split = X.split_lines(mine)
-    have = X.pages_of(split).select("index_symbol", "cutoff").distinct()
-    missing = requested.join(have, ["index_symbol", "cutoff"], "left_anti").orderBy("cutoff")
-    absent = [f"{r.index_symbol}/{r.cutoff.isoformat()}" for r in missing.select("index_symbol", "cutoff").collect()]
-    if absent:
-        raise LookupError("no published extract for run(s): " + ", ".join(absent))
-    rows = X.ingest_bound(X.bind_split(split).where("well_formed")).join(
-        F.broadcast(requested.select("index_symbol", "cutoff")), ["index_symbol", "cutoff"], "left_semi"
+    missing = requested.select(*run).distinct().join(X.pages_of(split).select(*run).distinct(), run, "left_anti")
+    if strict and (absent := sorted((r.index_symbol, r.cutoff.isoformat()) for r in missing.collect())):
+        raise LookupError("no published extract for run(s): " + ", ".join(map("/".join, absent)))
+    distinct_lines = X.bind_split(split).where("well_formed").groupBy(*run, "header", "fields", "line").agg(
+        F.min("file_name").alias("file_name"), F.min("line_no").alias("line_no")
     )
     if vendors is None:
-        wanted = listed_vendor_runs(requested).select("index_symbol", "cutoff", "vendor")
-        rows = rows.join(F.broadcast(wanted), ["index_symbol", "cutoff", "vendor"], "left_semi")
+        wanted = listed_vendor_runs(requested).select(*run, "vendor")
     else:
-        rows = rows.where(F.col("vendor").isin(*vendors))
-    return rows.drop("file_name", "line_no").distinct().select(
-        "index_symbol", "cutoff", "internalId", "vendor", "owner", "totalPatents", "environment",
-        "environmentWorldClass", "technologydetails",
+        wanted = requested.select(*run, F.explode(F.array(*map(F.lit, vendors))).alias("vendor"))
+    rows = X.ingest_bound(distinct_lines).join(F.broadcast(wanted.distinct()), [*run, "vendor"], "left_semi")
+    return rows.withColumn("fetched", F.lit(True)).unionByName(missing.withColumn("fetched", F.lit(False)), allowMissingColumns=True).select(
+        *run, "fetched", "internalId", "vendor", "owner", "totalPatents", "environment", "environmentWorldClass", "technologydetails",
     )
 
 
 def scan_published_job(
     spark: SparkSession, root: str, index: str = DEFAULT_INDEX, start: str = "2021-01-01", end: str = DEFAULT_CUTOFF,
-    vendors: list[str] | None = None,
+    vendors: list[str] | None = None, strict: bool = False,
 ) -> DataFrame:
-    """Published rows of one index over a date range; fails naming runs without an extract."""
-    return scan_published(_lines(spark, root), read_table(spark, root, "run_grid"), index, start, end, vendors)
+    """Published rows of one index over a date range, with a row for each run that has no extract."""
+    return scan_published(_lines(spark, root), read_table(spark, root, "run_grid"), index, start, end, vendors, strict)
 
 
 # ---- detail cells --------------------------------------------------------------------------------

@@ -403,7 +403,7 @@ def reconcile_findings_job(spark: SparkSession, root: str, out: str | None = Non
     found = findings(reconciliation(*_all_runs(spark, root)))
     path = out or fresh_dir(spark, "reconcile_findings")
     write_findings(found, path)
-    return read_partitioned(spark, path, FINDING_COLUMNS)
+    return read_partitioned(spark, path, found.select(*FINDING_COLUMNS))
 
 
 def reconcile_history(long_df: DataFrame, extract_lines: DataFrame, runs: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:

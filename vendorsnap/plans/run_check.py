@@ -33,13 +33,10 @@ def requested_runs(grid: DataFrame, index: str | None, cutoffs: list[str] | None
         runs = runs.where(F.col("index_symbol") == index)
     if cutoffs:
         dates = [dt.date.fromisoformat(c) for c in cutoffs]
-        if index is not None:
-            wanted = grid.sparkSession.createDataFrame([(index, d) for d in dates], "index_symbol string, cutoff date")
-            unknown = wanted.join(grid, ["index_symbol", "cutoff"], "left_anti").collect()
-            if unknown:
-                raise UnknownRuns(
-                    "not in the run grid: " + ", ".join(f"{r.index_symbol}/{r.cutoff.isoformat()}" for r in unknown)
-                )
+        wanted = grid.sparkSession.createDataFrame([(d,) for d in dates], "cutoff date")
+        unknown = sorted(r.cutoff.isoformat() for r in wanted.join(runs, "cutoff", "left_anti").distinct().collect())
+        if unknown:
+            raise UnknownRuns("not in the run grid: " + ", ".join(f"{index or 'any index'}/{d}" for d in unknown))
         runs = runs.where(F.col("cutoff").isin(dates))
     elif index is not None and runs.isEmpty():
         raise UnknownRuns(f"index {index} has no runs in the grid")

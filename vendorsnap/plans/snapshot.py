@@ -164,11 +164,9 @@ def write_partitioned_by_cutoff(df: DataFrame, path: str) -> None:
     )
 
 
-def read_partitioned(spark: SparkSession, path: str, like: DataFrame | list[str]) -> DataFrame:
-    """Read a table stored by cutoff partitions back in the column order of `like`."""
-    cols = like.columns if isinstance(like, DataFrame) else like
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(c).cast("date") if c == "cutoff" else F.col(c) for c in cols])
+def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a stored table with the columns and types of `like`, the table that was written; it may hold no rows."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def wide_snapshot_history_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

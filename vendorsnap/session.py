@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -33,11 +34,15 @@ def storage_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by `spark.checkpoint.dir` (or the
     context's checkpoint folder), which every executor can reach.  Only when
-    neither is set (a local session) is a fresh temporary folder created and
-    registered as the context's checkpoint folder.
+    neither is set is a fresh temporary folder created and registered as the
+    context's checkpoint folder, and only for a local session: on a cluster other
+    machines could not see it, so there this raises.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^]]*\])?", master):
+            raise RuntimeError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         # The setting cannot change in a running session; the context's folder can.
         root = tempfile.mkdtemp(prefix="vendorsnap-")
     if not spark.sparkContext.getCheckpointDir():
@@ -73,6 +78,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the storage it names."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def complete_parts(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of `path` that a finished Spark write committed (they hold a _SUCCESS marker)."""
     fs, p = _fs(spark, path)

@@ -30,7 +30,7 @@ def latest_deliveries(spark: SparkSession, stream: DataFrame, store: str, checkp
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
     if not path_exists(spark, f"{store}/current"):
         return spark.createDataFrame([], ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields))
-    return read_partitioned(spark, f"{store}/current", list(LONG_COLUMNS))
+    return read_partitioned(spark, f"{store}/current", stream.select(*LONG_COLUMNS))
 
 
 def delivery_stream_latest_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vendorsnap.session import is_folder
+
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read table `name` of folder `root` as a file stream: new Parquet files are picked up as they land.
 
-    The table's files are matched by name inside the folder, so the same call
-    works for a single file or for a table that grows by added part files.
+    A table that is a folder is streamed part file by part file.  A single file is
+    matched by its exact name inside `root`, since a stream needs a folder to watch.
     """
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(path) if is_folder(spark, path) else reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = None) -> DataFrame:

@@ -62,8 +62,9 @@ def _pending(spark: SparkSession, store: str, deliveries: DataFrame) -> tuple[Da
 def merge_deliveries(spark: SparkSession, store: str, rows: DataFrame) -> None:
     """Merge delivery rows into the current table at `store`.
 
-    Null-key rows join their batch's rows in `store/rejects`, each distinct row once,
-    so a batch may come in several parts and a repeated merge adds nothing.  For the cutoffs the rows touch, the stored
+    Null-key rows join their batch's rows in `store/rejects`, so a batch may come in
+    several parts.  Equal rows are kept as often as the part with most of them has
+    them, so a repeated merge adds nothing.  For the cutoffs the rows touch, the stored
     rows and the new rows are reduced to the latest row per grain, staged, and
     the staged partitions replace those cutoffs in `store/current`; other cutoffs
     are not rewritten.  Merging the same rows twice changes nothing.
@@ -72,10 +73,12 @@ def merge_deliveries(spark: SparkSession, store: str, rows: DataFrame) -> None:
     rejected, rejects = rows.where(F.col("entityId").isNull()), f"{store}/rejects"
     if path_exists(spark, rejects):
         known = read_partitioned(spark, rejects, rows).join(rejected.select("batch_id").distinct(), "batch_id", "left_semi")
-        rejected = rejected.unionByName(known)
+        copies = [part.groupBy(*LONG_COLUMNS).agg(F.count("*").alias("copies")) for part in (rejected, known)]
+        most = copies[0].unionByName(copies[1]).groupBy(*LONG_COLUMNS).agg(F.max("copies").alias("copies"))
+        rejected = most.select(*LONG_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*LONG_COLUMNS)
     (
         # Stored first, since the partitions that it reads are replaced.
-        materialize(rejected.distinct())
+        materialize(rejected)
         .repartition("batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

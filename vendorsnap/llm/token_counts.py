@@ -123,7 +123,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
                 cache.update(frequent)
                 cache.update(oldest)
             if missing := set().union(*cut).difference(cache):
+                # A comma or full stop after an ASCII letter is a pre-token, and a token, of its own.
+                ended = [p for p in missing if p[-1:] in (",", ".") and p[-2:-1].isascii() and p[-2:-1].isalpha()]
+                missing.difference_update(ended)
+                missing.update({p[:-1] for p in ended}.difference(cache))
                 cache.update(piece_lengths(definition, list(missing)))
+                cache.update([(p, cache[p[:-1]] + 1) for p in ended])
             for text, parts in zip(group, cut, strict=True):
                 total = sum(map(cache.__getitem__, parts))
                 totals.append(total if total < WHOLE else len(_tokenizer(definition)[0].encode(text, add_special_tokens=False).ids))

@@ -12,7 +12,7 @@ def duck(root: str):
     """A DuckDB connection with every table of `root` registered as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("tech_stats", "extract_lines", "export_lines", "run_grid"):
+    for name in ("tech_stats", "extract_lines", "export_lines", "run_grid", "delivery_manifest"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

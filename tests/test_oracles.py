@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import assert_same, duck, norm
 from vendorsnap.operators import quality
-from vendorsnap.plans import published
+from vendorsnap.plans import delivery_checks, published
 from vendorsnap.sources import sql
 
 CASES = {
@@ -32,6 +32,8 @@ CASES = {
     "extract_coverage": (published.extract_coverage_job, published.EXTRACT_COVERAGE_SQL),
     "vendor_coverage_changes": (quality.vendor_coverage_changes_job, quality.VENDOR_COVERAGE_CHANGES_SQL),
     "batch_summary": (quality.batch_summary_job, quality.BATCH_SUMMARY_SQL),
+    "delivery_manifest_check": (delivery_checks.delivery_manifest_check_job, delivery_checks.DELIVERY_MANIFEST_CHECK_SQL),
+    "count_contradictions": (delivery_checks.count_contradictions_job, delivery_checks.COUNT_CONTRADICTIONS_SQL),
 }
 
 

@@ -518,10 +518,11 @@ def vendor_coverage_changes(long_df: DataFrame, vendors: tuple[str, ...] = LISTE
 
 def batch_summary(long_df: DataFrame) -> DataFrame:
     """What each delivery batch brought: rows, cutoffs, vendors, entities and its landing window."""
+    # A batch has few cutoffs and vendors, so they are collected; one distinct count needs no copies of the rows.
     return long_df.groupBy("batch_id").agg(
         F.count("*").alias("rows"),
-        F.countDistinct("cutoff").alias("cutoffs"),
-        F.countDistinct("vendor").alias("vendors"),
+        F.size(F.collect_set("cutoff")).alias("cutoffs"),
+        F.size(F.collect_set("vendor")).alias("vendors"),
         F.countDistinct("entityId").alias("entities"),
         F.min("cutoff").alias("first_cutoff"),
         F.max("cutoff").alias("last_cutoff"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorsnap.operators.joins import anti_join_checked
-from vendorsnap.plans.reconcile import VERDICT_COLUMNS, reconcile_history
+from vendorsnap.plans.reconcile import VERDICT_COLUMNS, inputs_of_runs, reconcile_history
 from vendorsnap.plans.snapshot import grid_cutoffs, read_partitioned, wide_snapshot, write_partitioned_by_cutoff
 from vendorsnap.session import complete_parts, fresh_dir, materialize, path_exists
 from vendorsnap.sources.tables import read_table
@@ -180,7 +180,8 @@ def reconcile_history_incremental(
     for i in range(0, len(keys), step):
         chunk = spark.createDataFrame(keys[i : i + step], "index_symbol string, cutoff date")
         chunk_runs = grid.join(F.broadcast(chunk), ["index_symbol", "cutoff"], "left_semi")
-        verdicts = reconcile_history(long_df, extract_lines, chunk_runs)
+        inputs = (long_df, extract_lines) if done is None and step >= len(keys) else inputs_of_runs(long_df, extract_lines, chunk)
+        verdicts = reconcile_history(*inputs, chunk_runs)
         verdicts.write.mode("overwrite").parquet(f"{store}/part-{uuid.uuid4().hex}")
     result = stored_verdicts(spark, store)
     return result if result is not None else reconcile_history(long_df, extract_lines, runs.limit(0))

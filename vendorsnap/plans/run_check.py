@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorsnap.plans.reconcile import VERDICT_COLUMNS, findings, pair_records, reconciliation, verdicts, write_findings
+from vendorsnap.plans.reconcile import VERDICT_COLUMNS, findings, inputs_of_runs, pair_records, reconciliation, verdicts, write_findings
 from vendorsnap.session import fresh_dir
 from vendorsnap.sources.tables import read_table
 
@@ -48,7 +48,10 @@ def run_check(
 ) -> DataFrame:
     """Verdicts of the requested runs (default: every grid run); findings and verdicts are stored under `out`."""
     runs = requested_runs(read_table(spark, root, "run_grid"), index, cutoffs)
-    rec = reconciliation(read_table(spark, root, "tech_stats"), read_table(spark, root, "extract_lines"), runs)
+    inputs = read_table(spark, root, "tech_stats"), read_table(spark, root, "extract_lines")
+    if index is not None or cutoffs:
+        inputs = inputs_of_runs(*inputs, runs)
+    rec = reconciliation(*inputs, runs)
     out = out or fresh_dir(spark, "run_check")
     write_findings(findings(rec), f"{out}/findings")
     verdicts(rec, pair_records(rec)).write.mode("overwrite").parquet(f"{out}/verdicts")

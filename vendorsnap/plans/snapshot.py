@@ -180,8 +180,11 @@ def wide_snapshot_history_job(spark: SparkSession, root: str, out: str | None =
 
 
 def preview_wide_job(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF, n: int = 3) -> DataFrame:
-    """The first n rows of one cutoff's wide snapshot in key order (a top-n, planned as TakeOrderedAndProject)."""
-    return wide_snapshot_job(spark, root, cutoff).orderBy("entityId").limit(n)
+    """The first n rows of one cutoff's wide snapshot in key order; only the rows of these n entities are shuffled."""
+    rows = at_cutoff(read_table(spark, root, "tech_stats"), cutoff)
+    listed = rows.where(F.col("vendor").isin(*DEFAULT_SPEC.vendors) & F.col("entityId").isNotNull())
+    first = listed.select("entityId").distinct().orderBy("entityId").limit(n)
+    return wide_snapshot(rows.join(F.broadcast(first), "entityId", "left_semi")).orderBy("entityId")
 
 
 def sort_details_job(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorsnap.llm.components import component_labels, local_roots
+from vendorsnap.llm.components import local_roots
+from vendorsnap.operators.components import component_labels
 from vendorsnap.operators.joins import anti_join_checked
 from vendorsnap.session import materialize
 from vendorsnap.sources.tables import read_table

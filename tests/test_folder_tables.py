@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, rows_of
 from vendorsnap.functions.records import parse_records
-from vendorsnap.plans.incremental import merge_deliveries
+from vendorsnap.plans.incremental import current_deliveries, merge_deliveries, rejected_deliveries
 from vendorsnap.plans.run_check import UnknownRuns, requested_runs
+from vendorsnap.sources.export import malformed_export_lines, scan_export_csv
 from vendorsnap.sources.tables import read_table
 from vendorsnap.spec import DETAIL_FIELDS
 from vendorsnap.streaming import deliveries
@@ -28,8 +29,8 @@ def test_rejects_of_a_split_batch_add_up(spark, sf0001, scratch):
     parts = [one.withColumn("owner", F.lit(name)) for name in ("first", "second")]
     for part in (parts[0], parts[1], parts[0]):
         merge_deliveries(spark, scratch, part)
-    assert {r.owner for r in spark.read.parquet(f"{scratch}/rejects").collect()} == {"first", "second"}
-    assert spark.read.parquet(f"{scratch}/rejects").count() == 2
+    assert sorted(r.owner for r in rejected_deliveries(spark, scratch, one).collect()) == ["first", "second"]
+    assert current_deliveries(spark, scratch, one).count() == 0
 
 
 def test_text_after_a_record_list_is_malformed(spark):
@@ -44,3 +45,11 @@ def test_cutoffs_outside_the_grid_are_refused_without_an_index(spark):
     assert requested_runs(grid, None, ["2024-01-31"]).count() == 1
     with pytest.raises(UnknownRuns, match="2024-02-29"):
         requested_runs(grid, None, ["2024-01-31", "2024-02-29"])
+
+
+def test_export_lines_that_do_not_fit_are_reported(spark):
+    # Made-up files: one with a short line, one without a header.
+    lines = [("a.csv", 0, "name,entityId"), ("a.csv", 1, "V,1"), ("a.csv", 2, "V"), ("b.csv", 1, "V,2")]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    assert [r.line_no for r in scan_export_csv(df).collect()] == [1]
+    assert {(r.file_name, r.line_no, r.fields, r.expected_fields) for r in malformed_export_lines(df).collect()} == {("a.csv", 2, 1, 2), ("b.csv", 1, 2, None)}

@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
@@ -51,8 +52,27 @@ def test_upsert_in_groups_equals_brute_force_and_is_idempotent(spark, odd, scrat
     I.merge_deliveries(spark, scratch, long_df.where(F.col("batch_id") == F.lit(batches_of(long_df, 3)[0][0])))
     again = I.delivery_upsert(spark, scratch, long_df)
     assert_same(rows_of(again), result_rows, "re-merge")
-    rejects = spark.read.parquet(f"{scratch}/rejects")
-    assert rejects.count() == long_df.where(F.col("entityId").isNull()).count()
+    rejects = I.rejected_deliveries(spark, scratch, long_df)
+    assert_same(rows_of(rejects), rows_of(long_df.where(F.col("entityId").isNull()).select(*LONG_COLUMNS)), "rejects")
+
+
+def test_a_merge_stopped_before_its_commit_changes_nothing(spark, odd, scratch, monkeypatch):
+    long_df = read_table(spark, odd, "tech_stats")
+    first, second = batches_of(long_df, 2)
+    before = rows_of(I.delivery_upsert(spark, scratch, long_df.where(F.col("batch_id").isin(first))))
+
+    def stop(self, *args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        # The list of current folders is the only table written as a single part.
+        patch.setattr(type(long_df), "coalesce", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            I.delivery_upsert(spark, scratch, long_df)
+    assert_same(rows_of(I.current_deliveries(spark, scratch, long_df)), before, "after the stop")
+    result = I.delivery_upsert(spark, scratch, long_df)
+    assert_same(rows_of(result), rows_of(I.latest_per_grain(long_df.where(F.col("entityId").isNotNull()))), "after the rerun")
+    assert I.rejected_deliveries(spark, scratch, long_df).count() == long_df.where(F.col("entityId").isNull()).count()
 
 
 def test_stream_with_restart_equals_upsert(spark, odd, scratch):

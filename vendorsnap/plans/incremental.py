@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vendorsnap.operators.joins import anti_join_checked
 from vendorsnap.plans.reconcile import VERDICT_COLUMNS, inputs_of_runs, reconcile_history
 from vendorsnap.plans.snapshot import grid_cutoffs, read_partitioned, wide_snapshot, write_partitioned_by_cutoff
-from vendorsnap.session import complete_parts, fresh_dir, materialize, path_exists
+from vendorsnap.session import complete_parts, fresh_dir, path_exists
 from vendorsnap.sources.tables import read_table
 from vendorsnap.spec import LONG_COLUMNS
 
@@ -59,44 +59,69 @@ def _pending(spark: SparkSession, store: str, deliveries: DataFrame) -> tuple[Da
     return pending, pairs
 
 
+def _listed_folders(spark: SparkSession, store: str) -> tuple[int, dict]:
+    """Number of the newest complete list of a delivery store, and the merge that wrote each cutoff's current rows."""
+    lists = complete_parts(spark, f"{store}/current")
+    if not lists:
+        return 0, {}
+    return int(lists[-1].rsplit("/", 1)[1].split("-")[0]), {r.cutoff: r.merge for r in spark.read.parquet(lists[-1]).collect()}
+
+
+def _rows_of_merges(spark: SparkSession, store: str, merges: dict, like: DataFrame) -> DataFrame:
+    """Stored rows of the given cutoffs, each from the folder of its merge."""
+    schema = like.select(*LONG_COLUMNS).schema
+    if not merges:
+        return spark.createDataFrame([], schema)
+    paths = [f"{store}/rows/merge={merge}/cutoff={cutoff}" for cutoff, merge in merges.items()]
+    return spark.read.schema(schema).option("basePath", f"{store}/rows").parquet(*paths).select(*LONG_COLUMNS)
+
+
+def current_deliveries(spark: SparkSession, store: str, like: DataFrame) -> DataFrame:
+    """The latest row per grain of a delivery store, with the column types of `like`; no rows before the first merge."""
+    return _rows_of_merges(spark, store, _listed_folders(spark, store)[1], like)
+
+
+def rejected_deliveries(spark: SparkSession, store: str, like: DataFrame) -> DataFrame:
+    """Delivered rows without an entity key.
+
+    Every merge adds its rejects.  Equal rows count as often as the merge with most of
+    them has them, so a merge that was stopped and repeated adds nothing.
+    """
+    like = like.select(*LONG_COLUMNS)
+    if not path_exists(spark, f"{store}/rejects"):
+        return spark.createDataFrame([], like.schema)
+    stored = read_partitioned(spark, f"{store}/rejects", like.withColumn("merge", F.lit("")))
+    copies = stored.groupBy("merge", *LONG_COLUMNS).agg(F.count("*").alias("copies"))
+    most = copies.groupBy(*LONG_COLUMNS).agg(F.max("copies").alias("copies"))
+    return most.select(*LONG_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*LONG_COLUMNS)
+
+
 def merge_deliveries(spark: SparkSession, store: str, rows: DataFrame) -> None:
-    """Merge delivery rows into the current table at `store`.
-
-    Null-key rows join their batch's rows in `store/rejects`, so a batch may come in
-    several parts.  Equal rows are kept as often as the part with most of them has
-    them, so a repeated merge adds nothing.  For the cutoffs the rows touch, the stored
-    rows and the new rows are reduced to the latest row per grain, staged, and
-    the staged partitions replace those cutoffs in `store/current`; other cutoffs
-    are not rewritten.  Merging the same rows twice changes nothing.
+    """Merge delivery rows into the store that `current_deliveries` reads.
+
+    For the cutoffs that the rows touch, stored and new rows are reduced to the latest
+    row per grain and written to a new folder.  A small list of each cutoff's folder,
+    written last, makes them current, so a stop at any point leaves the previous state
+    whole.  Other cutoffs are neither read nor written.  Rows without an entity key go
+    to the rejects.  Merging the same rows twice changes nothing.  One merge may run at
+    a time; folders that no list names any more stay, as a reader may still use them.
     """
-    rows = rows.select(*LONG_COLUMNS)
-    rejected, rejects = rows.where(F.col("entityId").isNull()), f"{store}/rejects"
-    if path_exists(spark, rejects):
-        known = read_partitioned(spark, rejects, rows).join(rejected.select("batch_id").distinct(), "batch_id", "left_semi")
-        copies = [part.groupBy(*LONG_COLUMNS).agg(F.count("*").alias("copies")) for part in (rejected, known)]
-        most = copies[0].unionByName(copies[1]).groupBy(*LONG_COLUMNS).agg(F.max("copies").alias("copies"))
-        rejected = most.select(*LONG_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*LONG_COLUMNS)
-    (
-        # Stored first, since the partitions that it reads are replaced.
-        materialize(rejected)
-        .repartition("batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(rejects)
-    )
-    good = rows.where(F.col("entityId").isNotNull())
-    current = f"{store}/current"
-    if path_exists(spark, current):
-        touched = good.select("cutoff").distinct()
-        stored = read_partitioned(spark, current, rows).join(touched, "cutoff", "left_semi")
-        good = stored.unionByName(good)
-    staged = fresh_dir(spark, "delivery_staging")
+    rows, merge = rows.select(*LONG_COLUMNS), uuid.uuid4().hex
+    keyed = F.col("entityId").isNotNull()
+    found = rows.groupBy("cutoff").agg(F.count_if(keyed).alias("good"), F.count_if(~keyed).alias("bad")).collect()
+    if any(r.bad for r in found):
+        rows.where(~keyed).withColumn("merge", F.lit(merge)).write.mode("append").parquet(f"{store}/rejects")
+    touched = [r.cutoff for r in found if r.good]
+    if not touched:
+        return
+    number, merges = _listed_folders(spark, store)
+    stored = _rows_of_merges(spark, store, {c: merges[c] for c in touched if c in merges}, rows)
     # After the (map-side combined) reduction, rows are range-partitioned by grain so
     # that each task covers one or two cutoffs: few files per cutoff partition.
-    latest = latest_per_grain(good).repartitionByRange("cutoff", "vendor", "entityId")
-    write_partitioned_by_cutoff(latest, staged)
-    write_partitioned_by_cutoff(read_partitioned(spark, staged, rows), current)
+    latest = latest_per_grain(stored.unionByName(rows.where(keyed))).repartitionByRange("cutoff", "vendor", "entityId")
+    write_partitioned_by_cutoff(latest, f"{store}/rows/merge={merge}")
+    listed = spark.createDataFrame(list((merges | dict.fromkeys(touched, merge)).items()), "cutoff date, merge string")
+    listed.coalesce(1).write.parquet(f"{store}/current/{number + 1:012d}-{merge}")
 
 
 def delivery_upsert(spark: SparkSession, store: str, deliveries: DataFrame) -> DataFrame:
@@ -111,7 +136,7 @@ def delivery_upsert(spark: SparkSession, store: str, deliveries: DataFrame) -> D
     if pairs:
         merge_deliveries(spark, store, pending)
         _record_batches(spark, sorted({b for b, _ in pairs}), f"{store}/applied")
-    return read_partitioned(spark, f"{store}/current", deliveries.select(*LONG_COLUMNS))
+    return current_deliveries(spark, store, deliveries)
 
 
 def delivery_upsert_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

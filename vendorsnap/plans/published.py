@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vendorsnap.functions.records import parse_records
 from vendorsnap.functions.scalars import normalize_quotes, numeric_or_original, to_numeric
 from vendorsnap.plans.snapshot import as_date, read_partitioned
-from vendorsnap.session import fresh_dir
+from vendorsnap.session import fresh_dir, materialize
 from vendorsnap.sources import extract as X
 from vendorsnap.sources.tables import listed_vendor_runs, read_table
 from vendorsnap.spec import DEFAULT_SPEC, LISTED_VENDORS, PUBLISHED_ATTRIBUTES
@@ -32,7 +32,6 @@ def run_lines(lines: DataFrame, index: str, cutoff: str) -> DataFrame:
 
 def extract_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse every page; store rows partitioned by index and cutoff and malformed lines in a quarantine."""
-    from vendorsnap.session import materialize
     from vendorsnap.sources.delimited import malformed_lines
 
     path = out or fresh_dir(spark, "extract_ingest")
@@ -287,21 +286,18 @@ def key_coverage(lines: DataFrame, long_df: DataFrame, runs: DataFrame) -> DataF
     pub = pub.join(F.broadcast(with_extract), ["index_symbol", "cutoff", "vendor"], "left_semi")
     src_rows = long_df.where(F.col("entityId").isNotNull()).select("cutoff", "vendor", F.col("entityId").alias("key"))
     src_rows = src_rows.join(F.broadcast(with_extract.select("cutoff", "vendor").distinct()), ["cutoff", "vendor"], "left_semi").distinct()
-    src = src_rows.join(F.broadcast(with_extract), ["cutoff", "vendor"])
-    # Both key sets are stacked with a side flag and grouped once; an entity with
-    # many delivered rows is one grouped key per run and vendor after partial aggregation.
-    stacked = pub.select("index_symbol", "cutoff", "vendor", "key", F.lit(1).alias("p"), F.lit(0).alias("s")).unionByName(
-        src.select("index_symbol", "cutoff", "vendor", "key", F.lit(0).alias("p"), F.lit(1).alias("s"))
+    # Delivered keys are counted once per cutoff and vendor, however many indices share them;
+    # what a run does not share with them is delivered only.
+    src = materialize(src_rows)
+    delivered = src.groupBy("cutoff", "vendor").agg(F.count("*").alias("delivered"))
+    matched = pub.join(src.withColumn("known", F.lit(True)), ["cutoff", "vendor", "key"], "left")
+    counts = matched.groupBy("index_symbol", "cutoff", "vendor").agg(
+        F.count("known").alias("both"), F.count_if(F.col("known").isNull()).alias("published_only")
     )
-    both = stacked.groupBy("index_symbol", "cutoff", "vendor", "key").agg(F.max("p").alias("p"), F.max("s").alias("s"))
-    counts = both.groupBy("index_symbol", "cutoff", "vendor").agg(
-        F.count_if((F.col("p") == 1) & (F.col("s") == 1)).alias("both"),
-        F.count_if((F.col("p") == 1) & (F.col("s") == 0)).alias("published_only"),
-        F.count_if((F.col("p") == 0) & (F.col("s") == 1)).alias("source_only"),
-    )
-    return with_extract.join(counts, ["index_symbol", "cutoff", "vendor"], "left").select(
-        "index_symbol", "cutoff", "vendor",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("both", "published_only", "source_only")],
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    return with_extract.join(counts, ["index_symbol", "cutoff", "vendor"], "left").join(delivered, ["cutoff", "vendor"], "left").select(
+        "index_symbol", "cutoff", "vendor", count("both").alias("both"), count("published_only").alias("published_only"),
+        (count("delivered") - count("both")).alias("source_only"),
     )
 
 

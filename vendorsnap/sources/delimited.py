@@ -54,13 +54,13 @@ def bind_to_headers(lines: DataFrame, sep: str) -> DataFrame:
     `lines` has file_name, line_no (0 is the header) and line.  The result has one
     row per data line: file_name, line_no, line, header (array of names), fields
     (array of values) and well_formed (same number of fields as the header).
-    Files without a header line contribute nothing.
+    Lines of a file without a header line have a null header and are not well formed.
     """
     split = lines.select("file_name", "line_no", "line", split_delimited("line", sep).alias("fields"))
     headers = split.where(F.col("line_no") == 0).select("file_name", F.col("fields").alias("header"))
     data = split.where(F.col("line_no") > 0)
-    return data.join(headers, "file_name").withColumn(
-        "well_formed", F.size("fields") == F.size("header")
+    return data.join(headers, "file_name", "left").withColumn(
+        "well_formed", F.col("header").isNotNull() & (F.size("fields") == F.size("header"))
     )
 
 
@@ -81,11 +81,11 @@ def cells(bound: DataFrame) -> DataFrame:
 
 
 def malformed_lines(bound: DataFrame) -> DataFrame:
-    """Data lines whose field count differs from their header's, with both counts."""
+    """Data lines whose field count differs from their header's, with both counts; null where a file has no header."""
     return bound.where(~F.col("well_formed")).select(
         "file_name",
         "line_no",
         "line",
         F.size("fields").alias("fields"),
-        F.size("header").alias("expected_fields"),
+        F.when(F.col("header").isNotNull(), F.size("header")).alias("expected_fields"),
     )

@@ -14,10 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorsnap.functions.scalars import delivered_late
-from vendorsnap.plans.incremental import merge_deliveries
-from vendorsnap.plans.snapshot import read_partitioned
+from vendorsnap.plans.incremental import current_deliveries, merge_deliveries
 from vendorsnap.session import fresh_dir, path_exists
-from vendorsnap.spec import LONG_COLUMNS
 from vendorsnap.streaming.sources import run_available, stream_table
 
 
@@ -28,9 +26,7 @@ def latest_deliveries(spark: SparkSession, stream: DataFrame, store: str, checkp
         merge_deliveries(batch.sparkSession, store, batch)
 
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
-    if not path_exists(spark, f"{store}/current"):
-        return spark.createDataFrame([], ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields))
-    return read_partitioned(spark, f"{store}/current", stream.select(*LONG_COLUMNS))
+    return current_deliveries(spark, store, stream)
 
 
 def delivery_stream_latest_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ All of it is DataFrame expressions; a step exchanges a few sums for each group.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ MAX_DISTANCE = 23.51
 #: Smaller groups share estimates with the other small ones of their language; if those are still few, all are kept.
 MIN_DOCS = 50
 MAX_STEPS = 12
+#: Most groups whose estimates (some 200 bytes each) are sent to every task; with more, rows are exchanged by group.
+MAX_SENT_GROUPS = 100_000
 #: Each transformed statistic with the spread that is always allowed: letters in a word, and symbols, repeated words
 #: and repeated lines for each word.
 FEATURES = {
@@ -95,17 +98,20 @@ def _with_root(groups: DataFrame) -> DataFrame:
     return groups.drop(*(f"cov{i}{j}" for i, j in PAIRS))
 
 
-def fit_groups(rows: DataFrame) -> DataFrame:
-    """Centers and covariance roots of each `group_key` of stored rows with the columns NAMES."""
+def fit_groups(rows: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Centers and covariance roots of each `group_key` of stored rows with the columns NAMES.
+
+    `sent` marks a table of one row per group for the join with its rows.
+    """
     allowed = [spread for *_, spread in FEATURES.values()]
     quartiles = rows.groupBy("group_key").agg(F.count("*").alias("n"), *(F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(c) for c in NAMES)).where(F.col("n") >= MIN_DOCS)
     spread = lambda i: F.pow((F.col(NAMES[i])[2] - F.col(NAMES[i])[0]) / 1.349, F.lit(2.0)) + allowed[i] ** 2
     start = quartiles.select("group_key", *(F.col(c)[1].alias(f"center{i}") for i, c in enumerate(NAMES)), *((spread(i) if i == j else F.lit(0.0)).alias(f"cov{i}{j}") for i, j in PAIRS))
     groups, before = materialize(_with_root(start)), math.inf
     for _ in range(MAX_STEPS):
-        measured = rows.join(groups, "group_key").select("group_key", *NAMES, _distance().alias("distance"))
+        measured = rows.join(sent(groups), "group_key").select("group_key", *NAMES, _distance().alias("distance"))
         limits = measured.groupBy("group_key").agg(F.percentile_approx("distance", CORE).alias("limit"))
-        core = measured.join(limits, "group_key").where(F.col("distance") <= F.col("limit"))
+        core = measured.join(sent(limits), "group_key").where(F.col("distance") <= F.col("limit"))
         moments = core.groupBy("group_key").agg(
             *(F.avg(c).alias(f"center{i}") for i, c in enumerate(NAMES)),
             *((F.covar_pop(NAMES[i], NAMES[j]) * CORE_CORRECTION + (allowed[i] ** 2 if i == j else 0.0)).alias(f"cov{i}{j}") for i, j in PAIRS),
@@ -134,9 +140,11 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own = F.when(F.col("count") >= MIN_DOCS, label("lang", "source")).otherwise(label("lang"))
     sizes = materialize(sizes.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), own.alias("group_key")))
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    grouped = rows.join(sizes, same & ~F.col("base_failed"), "left").drop("of_lang", "of_source")
-    groups = fit_groups(grouped.where("not base_failed"))
-    judged = grouped.join(groups, "group_key", "left").withColumn("distance", _distance())
+    # Rows of a large group stay where they are: the join would otherwise bring them to one task.
+    sent = F.broadcast if sizes.count() <= MAX_SENT_GROUPS else lambda groups: groups
+    grouped = rows.join(sent(sizes), same & ~F.col("base_failed"), "left").drop("of_lang", "of_source")
+    groups = fit_groups(grouped.where("not base_failed"), sent)
+    judged = grouped.join(sent(groups), "group_key", "left").withColumn("distance", _distance())
     near = F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & near).alias("kept"), "distance")
 

@@ -1,4 +1,4 @@
-"""The bigram model, compared with the same formulas over plain counters, and its held-out accuracy."""
+"""The n-gram model, compared with the same formulas over plain counters, and its held-out accuracy."""
 
 import math
 import random
@@ -24,45 +24,46 @@ def discounts(n):
     return [0, *(d if 0 < d < k else k / 2 for k, d in enumerate(raw, 1))]
 
 
-def plain_scorer(texts):
+def plain_scorer(texts, order):
     """text to (tokens, known, base score, model score), with counters in memory."""
-    pairs, counts = Counter(), Counter()
+    def grams_of(tokens):
+        padded = ["<begin>"] * (order - 1) + tokens
+        return [tuple(padded[i:i + order]) for i in range(len(tokens))]
+
+    counts, grams = Counter(), {order: Counter()}
     for text in texts:
-        tokens = tokens_of(text)
-        counts.update(tokens)
-        pairs.update(zip(["<begin>", *tokens], tokens, strict=False))
-    kinds, after, seen = Counter(w for _, w in pairs), defaultdict(list), Counter()
-    for (v, _), n in pairs.items():
-        after[v].append(n)
-        seen[v] += n
+        counts.update(tokens_of(text))
+        grams[order].update(grams_of(tokens_of(text)))
+    for n in range(order - 1, 0, -1):
+        grams[n] = Counter(g[1:] for g in grams[n + 1])
     many = lambda values: [sum(x == k for x in values) for k in (1, 2, 3, 4)]
-    d, e, size = discounts(many(pairs.values())), discounts(many(kinds.values())), len(counts)
-    spare = sum(e[min(k, 3)] for k in kinds.values())
+    cut, after, size = {n: discounts(many(g.values())) for n, g in grams.items()}, defaultdict(list), len(counts)
+    for n, held in grams.items():
+        for g, times in held.items():
+            after[n, g[:-1]].append(times)
 
-    def word(w):
-        return (kinds[w] - e[min(kinds[w], 3)] + spare / (size + 1)) / len(pairs) if pairs else 1 / (size + 1)
+    def chance(g):
+        n, lower = len(g), chance(g[1:]) if len(g) > 1 else 1 / (size + 1)
+        follow = after[n, g[:-1]]
+        return (grams[n][g] - cut[n][min(grams[n][g], 3)] + sum(cut[n][min(k, 3)] for k in follow) * lower) / sum(follow) if follow else lower
 
     def of(text):
         tokens = tokens_of(text)
         base = sum(math.log10((counts[w] + 1) / (sum(counts.values()) + size + 1)) for w in tokens)
-        total = 0
-        for v, w in zip(["<begin>", *tokens], tokens, strict=False):
-            n = pairs[v, w]
-            chance = (n - d[min(n, 3)] + sum(d[min(k, 3)] for k in after[v]) * word(w)) / seen[v] if seen[v] else word(w)
-            total += math.log10(chance)
-        return len(tokens), sum(w in counts for w in tokens), base, total
+        return len(tokens), sum(w in counts for w in tokens), base, sum(math.log10(chance(g)) for g in grams_of(tokens))
 
-    return of, word, counts
+    return of, lambda w: chance((w,)), counts
 
 
-def test_equals_plain_counters(spark):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_equals_plain_counters(spark, order):
     rng = random.Random(3)
     some = lambda n: " ".join(rng.choice(["The", "the", "cat", "sat", "été", f"w{int(rng.expovariate(0.1))}"]) for _ in range(n))
     texts = [some(rng.randrange(40)) for _ in range(200)] + [None, "", " \n", "x " * 50_000]
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id int, text string, score string").repartition(5)
     learn = [t for i, t in enumerate(texts) if i % 2]
-    model = train(df.where("doc_id % 2 = 1"))
-    of, word, counts = plain_scorer(learn)
+    model = train(df.where("doc_id % 2 = 1"), order=order)
+    of, word, counts = plain_scorer(learn, order)
     assert sum(map(word, [*counts, "never seen"])) == pytest.approx(1)
     for r in score(df, model, ["doc_id", "text"]).collect():
         assert (r.n_tokens, r.n_known, r.base_score, r.score) == pytest.approx(of(r.text))

@@ -1,10 +1,11 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and kept as sorted hash arrays.
+"""An interpolated modified Kneser-Ney model of any order from two, counted in Spark and kept as sorted hash arrays.
 
 Tokens are words with A-Z in lower case; an end token closes each text.  Tasks count the
-word pairs of their texts and send them, in bulk, to the task that owns the first word's
-hash range.  That task writes two sorted tables: pair counts, and for each first word its
-count and how many successors it has once, twice, or more often.  How many different
-words precede each word is added up in a second exchange of one number per word.
+n-grams of their texts and send them, in bulk, to the task that owns the hash range of the
+context, which is all words but the last.  That task writes two sorted tables: n-gram
+counts, and for each context its count and how many successors it has once, twice, or more
+often.  Shorter n-grams count by how many different words precede them.  So each order
+takes one exchange, of what the order above it has already added up.
 
 Scoring maps the tables into memory, so a worker needs only the pages it touches and
 a model may be larger than its memory.
@@ -26,6 +27,8 @@ from vendorsnap.sources.tables import read_table
 
 U64 = np.uint64
 BEGIN, END = U64(0x5851F42D4C957F2D), U64(0x14057B7EF767814F)
+#: Words in the longest n-grams.
+ORDER = 3
 #: Tokens that a task counts before it passes the counts on.
 COUNTED_TOKENS = 1 << 21
 #: Entries in one cell of an exchange; Spark handles cells of some kilobytes best.
@@ -52,15 +55,21 @@ class Discounts(NamedTuple):
         return np.array([0.0, *self])[np.minimum(counts, 3)]
 
 
-class BigramModel(NamedTuple):
-    """The three tables and the numbers that hold for all words."""
+class Level(NamedTuple):
+    """The n-grams of one length."""
 
-    pairs: SortedTable
-    firsts: SortedTable
-    seconds: SortedTable
+    grams: SortedTable
+    contexts: SortedTable
+    discounts: Discounts
+
+
+class NgramModel(NamedTuple):
+    """Levels from word pairs up, how many different words precede each word, and the numbers that hold for all words."""
+
+    levels: list[Level]
+    words: SortedTable
     tokens: int
     vocabulary: int
-    pair_discounts: Discounts
     word_discounts: Discounts
     kinds: int
     spare: float
@@ -73,22 +82,25 @@ class BigramModel(NamedTuple):
         return (preceded - self.word_discounts.of(preceded) + self.spare * even) / self.kinds
 
 
-def token_pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's predecessor, the tokens, and where each text starts among them."""
+def token_contexts(words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the one to `order` - 1 tokens before each token, the tokens, and where each text starts among them."""
     texts = np.arange(len(words.first) - 1)
     tokens = np.empty(len(words.start) + len(texts), U64)
     tokens[np.arange(len(words.start)) + np.repeat(texts, words.counts())] = words.hashes()
     tokens[words.first[1:] + texts] = END
     begins = words.first[:-1] + texts
-    before = np.concatenate(([BEGIN], tokens[:-1]))
-    before[begins] = BEGIN
-    return before, tokens, begins
+    before, contexts = tokens, []
+    for _ in range(order - 1):
+        before = np.concatenate(([BEGIN], before[:-1]))
+        before[begins] = BEGIN
+        contexts.append(mix(contexts[-1] * U64(3) + before) if contexts else before)
+    return contexts, tokens, begins
 
 
-def pair_keys(before: np.ndarray, tokens: np.ndarray, bits: int) -> np.ndarray:
-    """A hash of each pair that keeps the leading bits of the first word."""
+def gram_keys(context: np.ndarray, tokens: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of each n-gram that keeps the leading bits of its context."""
     keep = ~U64((1 << (64 - bits)) - 1)
-    return (before & keep) | (mix(before * U64(3) + tokens) >> U64(bits))
+    return (context & keep) | (mix(context * U64(3) + tokens) >> U64(bits))
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,32 +128,41 @@ def _gathered(batches: Iterator[pa.RecordBatch], kinds: list[str]) -> tuple[int,
     return held[0].column(0)[0].as_py(), joined
 
 
+def _facts(held: list[pa.RecordBatch], top: bool) -> list[list[int]]:
+    """What earlier levels tell of their parts; the longest n-grams have none before them."""
+    return [] if top else [fact for b in held for row in b.column(b.num_columns - 1).to_pylist() for fact in row]
+
+
 def _how_many(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
-def train(docs: DataFrame, text_col: str = "text") -> BigramModel:
+def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> NgramModel:
     """Count all texts of `docs`; null and empty texts consist of the end token."""
+    if order < 2:
+        raise ValueError("the order must be at least 2")
     spark = docs.sparkSession
-    bits, folder = part_bits(spark), {name: new_folder(spark, name) for name in ("pairs", "firsts", "seconds")}
+    bits, words_folder = part_bits(spark), new_folder(spark, "words")
+    folders = {n: (new_folder(spark, f"grams{n}"), new_folder(spark, f"contexts{n}")) for n in range(2, order + 1)}
     lead = U64(64 - bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            before, tokens = (np.concatenate(c) for c in zip(*held, strict=True))
-            # In order of first words, which then take little room; a pair may rarely come twice and is summed later.
-            order = np.argsort((before >> U64(32) << U64(32)) | (tokens >> U64(32)))
-            before, tokens = before[order], tokens[order]
-            begin = np.flatnonzero(np.concatenate(([True], (before[1:] != before[:-1]) | (tokens[1:] != tokens[:-1]))))
-            before, tokens, n = before[begin], tokens[begin], np.diff(np.append(begin, len(before))).astype(np.uint32)
-            yield from _bulk(before >> lead, [before, tokens, n])
+            columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+            context, tokens = columns[-2:]
+            # In order of contexts, which then take little room; an n-gram may rarely come twice and is summed later.
+            rank = np.argsort((context >> U64(32) << U64(32)) | (tokens >> U64(32)))
+            context, tokens = context[rank], tokens[rank]
+            begin = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (tokens[1:] != tokens[:-1]))))
+            n = np.diff(np.append(begin, len(context))).astype(np.uint32)
+            yield from _bulk(context[begin] >> lead, [*(c[rank[begin]] for c in columns), n])
 
         for batch in batches:
             for _, _, offsets, data in text_slices(batch.column(0)):
-                before, tokens, _ = token_pairs(find_words(offsets, data, lower=True))
-                held.append((before, tokens))
+                contexts, tokens, _ = token_contexts(find_words(offsets, data, lower=True), order)
+                held.append((*contexts, tokens))
                 size += len(tokens)
                 if size >= COUNTED_TOKENS:
                     yield from flush()
@@ -149,52 +170,75 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel:
         if held:
             yield from flush()
 
-    def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (got := _gathered(batches, ["u8", "u8", "u4"])) is None:
-            return
-        part, (before, tokens, n) = got
-        keys, n, row = _summed(pair_keys(before, tokens, bits), n.astype(np.int64))
-        before, tokens = before[row], tokens[row]
-        sort_part(folder["pairs"], part, keys, {"n": n.astype(np.uint32)})
-        first, total, _ = _summed(before, n)
-        at = np.searchsorted(first, before)
-        successors = {name: np.bincount(at[chosen], minlength=len(first)).astype(np.uint32) for name, chosen in (("once", n == 1), ("twice", n == 2), ("more", n > 2))}
-        sort_part(folder["firsts"], part, first, {"n": total, **successors})
-        facts = np.array([len(keys), len(first), int(total.sum()), *_how_many(n)])
-        word, kinds, _ = _summed(tokens, np.ones(len(tokens), np.int64))
-        for batch in _bulk(word >> lead, [word, kinds.astype(np.uint32)]):
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([[part, *facts]] * batch.num_rows, pa.list_(pa.int64()))], ["part", "c0", "c1", "facts"])
-
-    def write_seconds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_level(length: int):
+        """Store the n-grams of a length and pass on those one word shorter: contexts, last word, kinds of words before them, and occurrences."""
+        top = length == order
+        kinds = ["u8"] * length + (["u4"] if top else ["u4", "i8"])
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = [b for b in batches if b.num_rows]
+            if (got := _gathered(iter(held), kinds)) is None:
+                return
+            part, columns = got
+            contexts, tokens, n = columns[:length - 1], columns[length - 1], columns[length].astype(np.int64)
+            given = gram_keys(contexts[-1], tokens, bits)
+            _, seen, _ = _summed(given, n if top else columns[-1])
+            keys, n, row = _summed(given, n)
+            contexts, tokens = [c[row] for c in contexts], tokens[row]
+            sort_part(folders[length][0], part, keys, {"n": n.astype(np.uint32)})
+            first, total, _ = _summed(contexts[-1], n)
+            at = np.searchsorted(first, contexts[-1])
+            successors = {name: np.bincount(at[chosen], minlength=len(first)).astype(np.uint32) for name, chosen in (("once", n == 1), ("twice", n == 2), ("more", n > 2))}
+            occurrences = _summed(contexts[-1], seen)[1]
+            sort_part(folders[length][1], part, first, {"n": total, **successors, **({"seen": occurrences} if length == 2 else {})})
+            facts = [[length, part, len(keys), len(first), int(seen.sum()), *_how_many(n)], *_facts(held, top)]
+            shorter = gram_keys(contexts[-2], tokens, bits) if length > 2 else tokens
+            _, before, row = _summed(shorter, np.ones(len(shorter), np.int64))
+            columns = [*(c[row] for c in contexts[:-1]), tokens[row], before.astype(np.uint32)]
+            if length > 2:
+                columns.append(_summed(shorter, seen)[1])
+            # Rows of a part stand together.
+            to = columns[max(0, length - 3)] >> lead
+            ordered = np.argsort(to, kind="stable")
+            for batch in _bulk(to[ordered], [c[ordered] for c in columns]):
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([facts, *([[]] * (batch.num_rows - 1))], pa.list_(pa.list_(pa.int64())))], [*batch.schema.names, "facts"])
+
+        return write
+
+    def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if (got := _gathered(iter(held), ["u8", "u4"])) is None:
             return
         part, (word, kinds) = got
         word, kinds, _ = _summed(word, kinds.astype(np.int64))
-        sort_part(folder["seconds"], part, word, {"kinds": kinds.astype(np.uint32)})
-        facts = sorted({tuple(f) for b in held for f in b.column(3).to_pylist()})
-        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "own": [[len(word), int(kinds.sum()), *_how_many(kinds)]], "facts": pa.array([facts], pa.list_(pa.list_(pa.int64())))})
-
-    sent = docs.select(text_col).mapInArrow(count, "part int, c0 binary, c1 binary, c2 binary")
-    paired = sent.repartitionById(1 << bits, "part").mapInArrow(write_pairs, "part int, c0 binary, c1 binary, facts array<long>")
-    rows = paired.repartitionById(1 << bits, "part").mapInArrow(write_seconds, "part int, own array<long>, facts array<array<long>>").collect()
-
-    parts = {f[0]: f[1:] for r in rows for f in map(tuple, r["facts"])}
-    own = {r["part"]: r["own"] for r in rows}
-    total = lambda lists, i: sum(x[i] for x in lists.values())
-    words = Discounts.fit([total(own, i) for i in (2, 3, 4, 5)])
-    vocabulary, kinds = total(own, 0), total(own, 1)
-    ones, twos = total(own, 2), total(own, 3)
-    return BigramModel(
-        SortedTable(folder["pairs"], bits, {"n": "uint32"}, {p: f[0] for p, f in parts.items()}),
-        SortedTable(folder["firsts"], bits, {"n": "int64", "once": "uint32", "twice": "uint32", "more": "uint32"}, {p: f[1] for p, f in parts.items()}),
-        SortedTable(folder["seconds"], bits, {"kinds": "uint32"}, {p: f[0] for p, f in own.items()}),
-        total(parts, 2), vocabulary, Discounts.fit([total(parts, i) for i in (3, 4, 5, 6)]), words,
-        kinds, words.one * ones + words.two * twos + words.more * (vocabulary - ones - twos),
-    )
-
-
-def score(docs: DataFrame, model: BigramModel, keep: list[str | Column], text_col: str = "text") -> DataFrame:
+        sort_part(words_folder, part, word, {"kinds": kinds.astype(np.uint32)})
+        facts = [[1, part, len(word), 0, int(kinds.sum()), *_how_many(kinds)], *_facts(held, False)]
+        yield pa.RecordBatch.from_pydict({"facts": pa.array([facts], pa.list_(pa.list_(pa.int64())))})
+
+    binary = lambda n: ", ".join(f"c{i} binary" for i in range(n))
+    rows = docs.select(text_col).mapInArrow(count, f"part int, {binary(order + 1)}")
+    for length in range(order, 1, -1):
+        sent = length + (length > 2)
+        rows = rows.repartitionById(1 << bits, "part").mapInArrow(write_level(length), f"part int, {binary(sent)}, facts array<array<long>>")
+    found = rows.repartitionById(1 << bits, "part").mapInArrow(write_words, "facts array<array<long>>").collect()
+
+    parts: dict[int, dict[int, list[int]]] = {n: {} for n in range(1, order + 1)}
+    for length, part, *numbers in (f for r in found for f in r["facts"]):
+        parts[length][part] = numbers
+    total = lambda length, i: sum(x[i] for x in parts[length].values())
+    fit = lambda length: Discounts.fit([total(length, i) for i in (3, 4, 5, 6)])
+    table = lambda folder, types, length, i: SortedTable(folder, bits, types, {p: f[i] for p, f in parts[length].items()})
+    successors = {"n": "int64", "once": "uint32", "twice": "uint32", "more": "uint32"}
+    levels = [
+        Level(table(grams, {"n": "uint32"}, n, 0), table(contexts, successors | ({"seen": "int64"} if n == 2 else {}), n, 1), fit(n))
+        for n, (grams, contexts) in folders.items()
+    ]
+    words, vocabulary, ones, twos = fit(1), total(1, 0), total(1, 3), total(1, 4)
+    spare = words.one * ones + words.two * twos + words.more * (vocabulary - ones - twos)
+    return NgramModel(levels, table(words_folder, {"kinds": "uint32"}, 1, 0), total(2, 2), vocabulary, words, total(1, 2), spare)
+
+
+def score(docs: DataFrame, model: NgramModel, keep: list[str | Column], text_col: str = "text") -> DataFrame:
     """The columns `keep`, and n_tokens, n_known (tokens seen in training), base_score and score of each whole text.
 
     `score` is the model's log10 probability of the text and its end, `base_score` that of single words with one
@@ -207,20 +251,17 @@ def score(docs: DataFrame, model: BigramModel, keep: list[str | Column], text_co
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, offsets, data in text_slices(batch.column(batch.num_columns - 1)):
-                before, tokens, begins = token_pairs(find_words(offsets, data, lower=True))
+                contexts, tokens, begins = token_contexts(find_words(offsets, data, lower=True), len(model.levels) + 1)
                 word, at = np.unique(np.concatenate(([BEGIN], tokens)), return_inverse=True)
-                first = model.firsts.find(word)[1]
-                preceded = model.seconds.find(word)[1]["kinds"].astype(np.int64)
+                seen = model.levels[0].contexts.find(word)[1]["seen"]
                 # The end never precedes a word; it comes as often as the beginning.
-                counts = np.where(word == END, first["n"][at[0]], first["n"]) * (word != BEGIN)
-                single = model.word_probability(preceded)[at[1:]]
-                came_before = at[:-1].copy()
-                came_before[begins] = at[0]
-                n = model.pairs.find(pair_keys(before, tokens, model.pairs.bits))[1]["n"].astype(np.int64)
-                cut = model.pair_discounts
-                spare = (cut.one * first["once"] + cut.two * first["twice"] + cut.more * first["more"])[came_before]
-                seen = first["n"][came_before]
-                chance = np.where(seen > 0, (n - cut.of(n) + spare * single) / np.maximum(seen, 1), single)
+                counts = np.where(word == END, seen[at[0]], seen) * (word != BEGIN)
+                chance = model.word_probability(model.words.find(word)[1]["kinds"].astype(np.int64))[at[1:]]
+                for level, context in zip(model.levels, contexts, strict=True):
+                    n = level.grams.find(gram_keys(context, tokens, level.grams.bits))[1]["n"].astype(np.int64)
+                    cut, after = level.discounts, level.contexts.find(context)[1]
+                    spare = cut.one * after["once"] + cut.two * after["twice"] + cut.more * after["more"]
+                    chance = np.where(after["n"] > 0, (n - cut.of(n) + spare * chance) / np.maximum(after["n"], 1), chance)
                 known = counts[at[1:]]
                 base = np.log10((known + 1) / (model.tokens + model.vocabulary + 1))
                 sums = [np.add.reduceat(x, begins) for x in ((known > 0).astype(np.int64), base, np.log10(chance))]

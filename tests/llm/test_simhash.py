@@ -56,6 +56,19 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(((r.doc_id, r.component_id) for r in near_duplicates(df).collect()), key=str) == [(5, 5), (5, 5), (None, 5), (None, None)]
 
 
+def test_rows_without_ids_do_not_join_groups(spark):
+    """Made-up texts: two unrelated ones, each with a near copy that has no id."""
+    rng = random.Random(4)
+    rows = []
+    for i in (1, 2):
+        words = [f"w{i}x{rng.randrange(900)}" for _ in range(3000)]
+        text = " ".join(words)
+        near = next(t for k in range(3000) if 0 < (plain_fingerprint(t := " ".join([*words[:k], "changed", *words[k + 1:]])) ^ plain_fingerprint(text)).bit_count() <= 3)
+        rows += [(i, text), (None, near)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(((r.doc_id, r.component_id) for r in found), key=str) == [(1, 1), (2, 2), (None, 1), (None, 2)]
+
+
 def test_long_paths_become_one_component(spark):
     rng = random.Random(1)
     ids = rng.sample(range(1 << 40), 300)

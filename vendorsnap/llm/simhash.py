@@ -125,8 +125,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     """
     prints = materialize(with_fingerprints(docs, shingle, id_col, text_col))
     nodes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first")))
-    labels = component_labels(near_links(nodes.select(F.col("first").alias("doc_id"), "bits"), max_bits))
-    joined = nodes.join(labels, nodes["first"] == labels["node"], "left").select("bits", F.coalesce("label", "first").alias("component"))
+    # Fingerprints name the nodes, since those of several rows without an id have no id to tell them apart.
+    labels = component_labels(near_links(nodes.select(F.col("bits").alias("doc_id"), "bits"), max_bits))
+    grouped = materialize(nodes.join(labels, nodes["bits"] == labels["node"], "left").select("bits", "first", F.coalesce("label", "bits").alias("group")))
+    least = grouped.groupBy("group").agg(F.min("first").alias("component"))
+    joined = grouped.join(least, "group").select("bits", "component")
     real = lambda c: F.when(F.col(c) != _LAST, F.col(c))
     return prints.join(joined, "bits").select(
         real("doc_id").alias("doc_id"), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), real("component").alias("component_id"),

@@ -142,7 +142,7 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> NgramM
     if order < 2:
         raise ValueError("the order must be at least 2")
     spark = docs.sparkSession
-    bits, words_folder = part_bits(spark), new_folder(spark, "words")
+    bits, words_folder = part_bits(docs), new_folder(spark, "words")
     folders = {n: (new_folder(spark, f"grams{n}"), new_folder(spark, f"contexts{n}")) for n in range(2, order + 1)}
     lead = U64(64 - bits)
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorsnap.llm.shared_files import SortedTable, write_sorted_table
+from vendorsnap.llm.shared_files import SortedTable, part_bits, write_sorted_table
 from vendorsnap.llm.words import Words, find_words, mix, text_slices
 from vendorsnap.sources.tables import read_table
 
@@ -127,6 +127,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     so they keep what only they share; a null id counts as the largest.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    bits = part_bits(source)
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +141,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return rows.groupBy(*keys).agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest")).where("lowest < highest")
 
     found = in_several(source.mapInArrow(symbols, "name long, lowest long, highest long"), "name")
-    shared = write_sorted_table(found, "name", {}, "shared-symbols")
+    shared = write_sorted_table(found, "name", {}, "shared-symbols", bits)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +153,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (one.view(np.int64), two.view(np.int64), lowest, highest)], ["one", "two", "lowest", "highest"])
 
     found = in_several(source.mapInArrow(windows, "one long, two long, lowest long, highest long"), "one", "two")
-    repeated = write_sorted_table(found, "one", {"two": "int64", "lowest": "int64"}, "repeated-windows")
+    repeated = write_sorted_table(found, "one", {"two": "int64", "lowest": "int64"}, "repeated-windows", bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,18 +17,29 @@ from vendorsnap.session import fresh_dir
 
 U64 = np.uint64
 
+#: How Arrow names storage for which Hadoop has names of its own.
+ARROW_NAMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "/dbfs/"}
+
+
+def arrow_path(path: str) -> str:
+    """The path of a Hadoop file system as Arrow names it."""
+    for hadoop, arrow in ARROW_NAMES.items():
+        if path.startswith(hadoop):
+            return arrow + path.removeprefix(hadoop).lstrip("/")
+    return path
+
 
 def new_folder(spark, name: str) -> str:
     """Make a new folder below the session's shared storage root."""
     folder = fresh_dir(spark, name)
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = fs.FileSystem.from_uri(arrow_path(folder))
     files.create_dir(path, recursive=True)
     return folder
 
 
 def put_file(path: str, write) -> None:
     """Let `write(stream)` fill the file `path`; it appears whole or not at all, so a repeated task does no harm."""
-    files, inner = fs.FileSystem.from_uri(path)
+    files, inner = fs.FileSystem.from_uri(arrow_path(path))
     unfinished = f"{inner}.{uuid.uuid4().hex}"
     with files.open_output_stream(unfinished) as stream:
         write(stream)
@@ -37,7 +48,7 @@ def put_file(path: str, write) -> None:
 
 def map_file(path: str) -> pa.Buffer:
     """A file's bytes: memory-mapped on a mounted file system, else read from the store."""
-    files, inner = fs.FileSystem.from_uri(path)
+    files, inner = fs.FileSystem.from_uri(arrow_path(path))
     if isinstance(files, fs.LocalFileSystem):
         return pa.memory_map(inner).read_buffer()
     with files.open_input_file(inner) as stream:
@@ -99,15 +110,19 @@ def sort_part(folder: str, part: int, keys: np.ndarray, columns: dict[str, np.nd
     put_file(f"{folder}/{part:05d}", write)
 
 
-def part_bits(spark) -> int:
-    """Leading hash bits that give at least as many parts as the session's shuffles have partitions."""
-    return max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+def part_bits(source: DataFrame) -> int:
+    """Leading hash bits for tables made from `source`.
+
+    They give at least as many parts as `source` has partitions, which Spark cuts by size, so parts do not grow with
+    the data; and as many as the session's shuffles have.
+    """
+    wanted = max(int(source.sparkSession.conf.get("spark.sql.shuffle.partitions")), source.rdd.getNumPartitions())
+    return max(1, (wanted - 1).bit_length())
 
 
-def write_sorted_table(rows: DataFrame, key: str, types: dict[str, str], name: str) -> SortedTable:
-    """Store `rows` (a 64-bit hash `key` and number columns) as a sorted table; one task sorts each part."""
-    spark = rows.sparkSession
-    folder, bits = new_folder(spark, name), part_bits(spark)
+def write_sorted_table(rows: DataFrame, key: str, types: dict[str, str], name: str, bits: int) -> SortedTable:
+    """Store `rows` (a 64-bit hash `key` and number columns) as a sorted table of 2**bits parts; one task sorts each part."""
+    folder = new_folder(rows.sparkSession, name)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = pa.Table.from_batches(list(batches)) if (batches := [b for b in batches if b.num_rows]) else None

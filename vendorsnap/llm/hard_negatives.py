@@ -288,7 +288,7 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, rules: Rules = Rules
     kind = np.min_scalar_type(-isqrt(largest) - 1).str
     groups = max(-(-facts["anchors"] // ANCHOR_GROUP), min(2 * spark.sparkContext.defaultParallelism, -(-facts["anchors"] // 64)), 1)
     least = taken.where("asked").groupBy("id").agg(F.min(F.struct("label", "components")).alias("row")).select("id", "row.*")
-    anchors = _store(least.repartition(groups, "id"), "anchors", width, kind)
+    anchors = _store(least.repartitionById(groups, F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")), "anchors", width, kind)
     held = _store(taken.drop("asked"), "rows", width, kind)
     positives = store_positives(find_positives(spark, anchors, held, primes, rules.positives), groups)
     return materialize(find_negatives(spark, anchors, held, positives, primes, rules)).select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -79,11 +79,12 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", into: str =
     """
     with open(model_path, "rb") as file:
         model = file.read()
-    end_id = load_pieces(model).processor.eos_id()
+    processor = load_pieces(model).processor
+    end_id = processor.eos_id()
     shared = docs.sparkSession.sparkContext.broadcast(model)
     # A marker stands before every text, and markers in a text are the same as spaces.
     marked = F.when(F.col(text_col) != "", F.concat(F.lit(" "), F.replace(F.col(text_col), F.lit(MARKER), F.lit(" "))))
-    known = encode_distinct_words(docs.select(marked.alias("text")), "text", marked_words, lambda words: segment_words(shared.value, words))
+    known = encode_distinct_words(docs.select(marked.alias("text")), "text", marked_words, lambda words: segment_words(shared.value, words), processor.get_piece_size())
 
     @F.arrow_udf("array<int>")
     def read(texts: pa.Array) -> pa.Array:

@@ -1,7 +1,7 @@
 """Token ids of a corpus as equal-length sequences in Arrow stream files.
 
 Documents follow each other in ascending order of their ids, each closed by an end id,
-and are cut into sequences of one length.  A file holds record batches with two columns
+and are cut into sequences of one length.  Each distinct word is encoded once.  A file holds record batches with two columns
 of fixed-size lists: `ids`, and `mask`, which is false where the last sequence of a file
 is filled up.  Mapped into memory, any sequence is a slice of the file, without a copy.
 Beside each `<n>.arrows` lies `<n>.documents.arrows` with each document's place.
@@ -13,7 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vendorsnap.llm.shared_files import map_file, new_folder, put_file
-from vendorsnap.llm.words import SLICE_BYTES
+from vendorsnap.llm.word_ids import encode_distinct_words
+from vendorsnap.llm.words import find_words, text_slices
 from vendorsnap.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE = 2048
 BATCH_SEQUENCES = 256
-CACHED_WORDS = 1 << 18
 
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -44,50 +44,20 @@ class TokenStream(NamedTuple):
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> tuple[Tokenizer, str, dict[bytes, bytes]]:
-    """Tokenizer, type of its ids, and the ids of words met so far."""
+def _tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, id_type(tokenizer), {}
+    return tokenizer
 
 
 def id_type(tokenizer: Tokenizer) -> str:
     return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
 
-def encode_texts(definition: str, texts: list[str], end_id: int) -> list[bytes]:
-    """Ids of each text and the end id, as bytes.
-
-    The tokenizer drops white space and never joins words across it, so each word is encoded once and remembered.
-    """
-    tokenizer, kind, known = _encoder(definition)
-    cut = [text.encode().split() for text in texts]
-    if len(known) > CACHED_WORDS:
-        # Frequent words are met early, so the oldest ones stay.
-        oldest = list(islice(known.items(), CACHED_WORDS // 4))
-        known.clear()
-        known.update(oldest)
-    if missing := list(set().union(*cut).difference(known)):
-        found = tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-        known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(missing, found, strict=True))
-    end = np.array([end_id], kind).tobytes()
-    return [b"".join(map(known.__getitem__, words)) + end for words in cut]
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
-    """Ids and texts of about a megabyte at a time."""
-    ids, texts, size = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-            ids.append(doc_id.as_py())
-            texts.append(text.as_py() or "")
-            size += len(texts[-1])
-            if size >= SLICE_BYTES:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
+def encode_words(definition: str, words: list[str]) -> list[list[int]]:
+    """Ids of each word by itself: the tokenizer drops white space and never joins words across it."""
+    return [e.ids for e in _tokenizer(definition).encode_batch_fast(words, add_special_tokens=False)]
 
 
 def write_token_stream(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, sequence: int = SEQUENCE,
@@ -102,12 +72,14 @@ def write_token_stream(docs: DataFrame, tokenizer_path: str, end_id: int = END_I
     spark = docs.sparkSession
     folder = new_folder(spark, "token-stream")
     shared = spark.sparkContext.broadcast(definition)
-    kind = id_type(Tokenizer.from_str(definition))
+    tokenizer = Tokenizer.from_str(definition)
+    kind = id_type(tokenizer)
+    known = encode_distinct_words(docs, text_col, find_words, lambda words: encode_words(shared.value, words), tokenizer.get_vocab_size())
     schema = pa.schema([(name, pa.list_(item, sequence)) for name, item in (("ids", pa.from_numpy_dtype(kind)), ("mask", pa.bool_()))])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = _groups(batches)
-        first = next(groups, None)
+        slices = ((batch.column(0).slice(low, high - low), offsets, data) for batch in batches for low, high, offsets, data in text_slices(batch.column(1)))
+        first = next(slices, None)
         if first is None:
             return
         path = f"{folder}/{TaskContext.get().partitionId():06d}"
@@ -120,13 +92,16 @@ def write_token_stream(docs: DataFrame, tokenizer_path: str, end_id: int = END_I
         def sequences(stream) -> None:
             width, waiting, at = np.dtype(kind).itemsize * sequence, b"", 0
             with pa.ipc.new_stream(stream, schema) as out:
-                for ids, texts in (g for part in ([first], groups) for g in part):
-                    encoded = encode_texts(shared.value, texts, end_id)
-                    lengths = np.array([len(e) for e in encoded]) // np.dtype(kind).itemsize
-                    ends = at + np.cumsum(lengths)
-                    places.append(pa.record_batch([pa.array(ids, pa.int64()), pa.array(ends - lengths), pa.array(lengths)], DOCUMENTS))
+                for doc_ids, offsets, data in chain([first], slices):
+                    words = find_words(offsets, data)
+                    counts, ids = known.find(words)
+                    ends = np.concatenate(([0], np.cumsum(counts)))[words.first[1:]]
+                    ids = np.insert(ids.astype(kind), ends, end_id)
+                    ends += np.arange(1, len(ends) + 1) + at
+                    starts = np.concatenate(([at], ends[:-1]))
+                    places.append(pa.record_batch([doc_ids, pa.array(starts), pa.array(ends - starts)], DOCUMENTS))
                     at = int(ends[-1])
-                    waiting += b"".join(encoded)
+                    waiting += ids.tobytes()
                     while len(waiting) >= width * BATCH_SEQUENCES:
                         out.write_batch(record(np.frombuffer(waiting, kind, sequence * BATCH_SEQUENCES), sequence * BATCH_SEQUENCES))
                         waiting = waiting[width * BATCH_SEQUENCES:]

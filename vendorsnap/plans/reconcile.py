@@ -91,6 +91,56 @@ def inputs_of_runs(long_df: DataFrame, extract_lines: DataFrame, runs: DataFrame
     return long_df.where(F.col("cutoff").isin(sorted({c for _, c in keys}))), extract_lines.where(wanted)
 
 
+def published_cells(lines: DataFrame, run_vendors: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per member line and run vendor with its published values; identical lines of a run count once."""
+    return (
+        lines.select(*RUN_KEYS, "header", "fields", "line").distinct()
+        .select(*RUN_KEYS, "header", "fields", F.explode(header_vendors("header")).alias("vendor"))
+        .join(F.broadcast(run_vendors), RUN_KEYS + ["vendor"])
+        .select(
+            *RUN_KEYS,
+            value_of(spec.published_key).alias("entityId"),
+            "vendor",
+            *[
+                value_of(F.concat(F.lit(a + "@"), F.col("vendor"))).alias(a)
+                for a in ("owner", "totalPatents", "environment", "environmentWorldClass", spec.details_name)
+            ],
+        )
+    )
+
+
+def parsed_cells(published: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """Published detail cells with their parsed records; `bad` ones do not parse or come from an absent column."""
+    return (
+        published.select(*RECORD_KEYS, F.col(spec.details_name).alias("cell"))
+        .withColumn("parsed", parse_records("cell"))
+        .withColumn("bad", F.col("cell").isNull() | ~F.col("parsed.ok"))
+    )
+
+
+def cell_records(cells: DataFrame) -> DataFrame:
+    """The records of all cells that parse, with name, code and world_class as text, total and ratio as numbers."""
+    return cells.where(~F.col("bad")).select(*RECORD_KEYS, F.inline("parsed.records")).select(
+        *RECORD_KEYS,
+        F.col("technologyName").alias("name"),
+        F.col("technologyCode").alias("code"),
+        F.col("worldClassPatentsInTechnology").alias("world_class"),
+        to_numeric("totalPatentsInTechnology").alias("total"),
+        to_numeric("specialisation").alias("ratio"),
+    )
+
+
+def compared_values(detail: str) -> list[Column]:
+    """The values of a typed detail record in the form in which published records are compared with them."""
+    return [
+        F.col(f"{detail}.technologyName").alias("name"),
+        F.col(f"{detail}.technologyCode").alias("code"),
+        F.coalesce(F.col(f"{detail}.worldClassPatentsInTechnology").cast("string"), F.lit("")).alias("world_class"),
+        F.col(f"{detail}.totalPatentsInTechnology").cast("double").alias("total"),
+        F.col(f"{detail}.specialisation").alias("ratio"),
+    ]
+
+
 def reconciliation(
     long_df: DataFrame, extract_lines: DataFrame, runs: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC,
     materialized: bool = True,
@@ -104,21 +154,7 @@ def reconciliation(
         "file_name", "line_no", *RUN_KEYS, value_of(spec.published_key).alias("internalId"), "header", "fields", "line"
     )
 
-    # Identical member lines of a run count once.
-    distinct_lines = lines.select(*RUN_KEYS, "header", "fields", "line").distinct()
-    published = (
-        distinct_lines.select(*RUN_KEYS, "header", "fields", F.explode(header_vendors("header")).alias("vendor"))
-        .join(F.broadcast(run_vendors), RUN_KEYS + ["vendor"])
-        .select(
-            *RUN_KEYS,
-            value_of(spec.published_key).alias("entityId"),
-            "vendor",
-            *[
-                value_of(F.concat(F.lit(a + "@"), F.col("vendor"))).alias(a)
-                for a in ("owner", "totalPatents", "environment", "environmentWorldClass", spec.details_name)
-            ],
-        )
-    )
+    published = published_cells(lines, run_vendors, spec)
 
     # Deliveries of published keys only, each exact repeat once.  Entities in no
     # index never pass the semi-join, however many rows they hold.  The shared keys,
@@ -139,36 +175,15 @@ def reconciliation(
     src_keys = deliveries.select("cutoff", spec.key).distinct()
     shared = pub_keys.join(src_keys, ["cutoff", spec.key]).select(*RUN_KEYS, spec.key)
 
-    # Published detail cells of shared entities, parsed.
-    cells = (
-        published.join(shared, RUN_KEYS + [spec.key], "left_semi")
-        .select(*RECORD_KEYS, F.col(spec.details_name).alias("cell"))
-        .withColumn("parsed", parse_records("cell"))
-        .withColumn("bad", F.col("cell").isNull() | ~F.col("parsed.ok"))
-    )
-    pub_records = cells.where(~F.col("bad")).select(*RECORD_KEYS, F.inline("parsed.records"))
-    pub_records = pub_records.select(
-        *RECORD_KEYS,
-        F.col("technologyName").alias("name"),
-        F.col("technologyCode").alias("code"),
-        F.col("worldClassPatentsInTechnology").alias("world_class"),
-        to_numeric("totalPatentsInTechnology").alias("total"),
-        to_numeric("specialisation").alias("ratio"),
-    )
+    cells = parsed_cells(published.join(shared, RUN_KEYS + [spec.key], "left_semi"), spec)
+    pub_records = cell_records(cells)
 
     # Source records of shared entities for the run's vendors.
     targets = shared.join(F.broadcast(run_vendors), RUN_KEYS)
     src = deliveries.select("cutoff", spec.key, spec.vendor_col, typed_detail().alias("d")).join(
         targets, ["cutoff", spec.key, "vendor"]
     )
-    src_records = src.select(
-        *RECORD_KEYS,
-        F.col("d.technologyName").alias("name"),
-        F.col("d.technologyCode").alias("code"),
-        F.coalesce(F.col("d.worldClassPatentsInTechnology").cast("string"), F.lit("")).alias("world_class"),
-        F.col("d.totalPatentsInTechnology").cast("double").alias("total"),
-        F.col("d.specialisation").alias("ratio"),
-    )
+    src_records = src.select(*RECORD_KEYS, *compared_values("d"))
     return Reconciliation(runs, run_vendors, run_pages, lines, published, shared, cells, pub_records, src_records)
 
 

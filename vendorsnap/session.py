@@ -96,3 +96,21 @@ def complete_parts(spark: SparkSession, path: str) -> list[str]:
             if fs.exists(sub.suffix("/_SUCCESS")):
                 out.append(sub.toString())
     return sorted(out)
+
+
+def move_files(spark: SparkSession, folder: str, target) -> None:
+    """Move each file below `folder` to the path that `target(path)` gives; files for which it gives None stay.
+
+    Raises FileExistsError rather than replace a file.
+    """
+    fs, p = _fs(spark, folder)
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        path = found.next().getPath()
+        if to := target(path.toString()):
+            files.append((path, to))
+    for path, to in files:
+        to = _fs(spark, to)[1]
+        fs.mkdirs(to.getParent())
+        if fs.exists(to) or not fs.rename(path, to):
+            raise FileExistsError(to.toString())

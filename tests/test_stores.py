@@ -117,6 +117,20 @@ def test_partition_refresh_in_groups_equals_history(spark, odd, scratch):
     assert_same(rows_of(result), rows_of(S.wide_snapshot_history(long_df, runs)), "refresh")
 
 
+def test_late_parts_of_a_batch_are_merged_too(spark, odd, scratch):
+    """Half of every batch lands first; both stores must notice the rest, which comes under the same batch ids."""
+    long_df, runs = read_table(spark, odd, "tech_stats"), read_table(spark, odd, "run_grid")
+    half = long_df.where(F.xxhash64(*LONG_COLUMNS) % 2 == 0)
+    for rows in (half, long_df):
+        latest = I.delivery_upsert(spark, f"{scratch}/latest", rows)
+        wide = I.refresh_snapshot_partitions(spark, f"{scratch}/wide", rows, runs)
+        assert_same(rows_of(latest), rows_of(I.latest_per_grain(rows.where("entityId is not null"))), "latest")
+        assert_same(rows_of(wide), rows_of(S.wide_snapshot_history(rows, runs)), "wide")
+    assert I.rejected_deliveries(spark, f"{scratch}/latest", long_df).count() == long_df.where("entityId is null").count()
+    # With nothing new, nothing is pending.
+    assert I._pending(spark, f"{scratch}/latest", long_df)[0] == [] == I._pending(spark, f"{scratch}/wide", long_df)[0]
+
+
 def test_incremental_verdicts_resume_without_repeats(spark, sf0001, scratch):
     long_df, lines, runs = (read_table(spark, sf0001, n) for n in ("tech_stats", "extract_lines", "run_grid"))
     first = runs.where(F.col("cutoff") < F.lit("2022-06-30").cast("date"))
@@ -145,6 +159,18 @@ def test_extract_stream_in_any_line_order_equals_batch_ingest(spark, odd, scratc
     assert_same(rows_of(result), rows_of(X.ingest(lines)), "stream ingest")
 
 
+def test_extract_streams_without_results(spark, sf0001, scratch):
+    """Pages that hold only a header, a line without a header, and pages outside the grid give no rows; the lines are made up."""
+    long_df, runs = read_table(spark, sf0001, "tech_stats"), read_table(spark, sf0001, "run_grid")
+    header = "internalId|owner@TechTrendMetaverse"
+    lines = [("universe/NONE/20240131/page-1.psv", 0, header), ("universe/NONE/20240229/page-1.psv", 1, "X|Y")]
+    spark.createDataFrame(lines, XS._LINES).coalesce(1).write.parquet(f"{scratch}/landing")
+    stream = lambda: stream_folder(spark, f"{scratch}/landing", XS._LINES)
+    assert XS.ingest_stream(spark, stream(), f"{scratch}/rows", f"{scratch}/ck1").count() == 0
+    assert rows_of(XS.waiting_lines(spark, f"{scratch}/rows", 0)) == [lines[1]]
+    assert XS.reconcile_stream(spark, stream(), long_df, runs, f"{scratch}/verdicts", f"{scratch}/ck2").count() == 0
+
+
 def test_extract_stream_verdicts_equal_history(spark, sf0001, scratch):
     lines = read_table(spark, sf0001, "extract_lines")
     long_df, runs = read_table(spark, sf0001, "tech_stats"), read_table(spark, sf0001, "run_grid")

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorsnap.operators.joins import anti_join_checked
+from vendorsnap.operators.joins import anti_join_checked, semi_join_checked
 from vendorsnap.plans.reconcile import VERDICT_COLUMNS, inputs_of_runs, reconcile_history
 from vendorsnap.plans.snapshot import grid_cutoffs, read_partitioned, wide_snapshot, write_partitioned_by_cutoff
 from vendorsnap.session import complete_parts, fresh_dir, path_exists
@@ -22,6 +22,7 @@ from vendorsnap.sources.tables import read_table
 from vendorsnap.spec import LONG_COLUMNS
 
 GRAIN = ["cutoff", "vendor", "entityId", "technologyName"]
+_LEDGER = "batch_id bigint, cutoff date, rows bigint, hash bigint, step int"
 
 
 def latest_per_grain(rows: DataFrame) -> DataFrame:
@@ -36,27 +37,38 @@ def latest_per_grain(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*GRAIN).agg(F.max_by(row, order).alias("row")).select("row.*")
 
 
-def _applied_batches(spark: SparkSession, path: str) -> DataFrame | None:
+def batch_states(deliveries: DataFrame) -> DataFrame:
+    """Per batch and cutoff, its number of rows and a hash of them that does not depend on their order."""
+    # Upper halves of hashes, so that their sum fits a long for four billion rows.
+    half = F.shiftright(F.xxhash64(*LONG_COLUMNS), 32)
+    return deliveries.groupBy("batch_id", "cutoff").agg(F.count("*").alias("rows"), F.sum(half).alias("hash"))
+
+
+def _applied_states(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    """Number of finished steps in a ledger of batches, and the state in which each batch and cutoff was last applied."""
     parts = complete_parts(spark, path)
-    return spark.read.parquet(*parts) if parts else None
+    if not parts:
+        return 0, None
+    log = spark.read.schema(_LEDGER).parquet(*parts)
+    last = log.groupBy("batch_id", "cutoff").agg(F.max_by(F.struct("rows", "hash"), "step").alias("last"))
+    return len(parts), last.select("batch_id", "cutoff", "last.*")
 
 
-def _record_batches(spark: SparkSession, batch_ids: list[int], path: str) -> None:
-    spark.createDataFrame([(b,) for b in batch_ids], "batch_id bigint").write.mode("overwrite").parquet(
-        f"{path}/part-{uuid.uuid4().hex}"
-    )
+def _record_batches(spark: SparkSession, states: list[tuple], step: int, path: str) -> None:
+    spark.createDataFrame([(*state, step) for state in states], _LEDGER).coalesce(1).write.parquet(f"{path}/part-{uuid.uuid4().hex}")
 
 
-def _pending(spark: SparkSession, store: str, deliveries: DataFrame) -> tuple[DataFrame, list[tuple]]:
-    """Rows of batches not applied yet, and their distinct (batch_id, cutoff) pairs.
+def _pending(spark: SparkSession, store: str, deliveries: DataFrame) -> tuple[list[tuple], int]:
+    """States (batch_id, cutoff, rows, hash) that were not applied yet, and the number of the next step.
 
-    The pairs are one small aggregate (new batches times the cutoffs they
-    touch), gathered once to decide what to rebuild and which batches to record.
+    A batch of which more rows have landed since it was applied has another state and is pending again.
+    The states are one small aggregate (new batches times the cutoffs they touch), gathered once to decide what
+    to rebuild and what to record.
     """
-    applied = _applied_batches(spark, f"{store}/applied")
-    pending = deliveries if applied is None else anti_join_checked(deliveries, applied.distinct(), ["batch_id"])
-    pairs = [(r.batch_id, r.cutoff) for r in pending.select("batch_id", "cutoff").distinct().collect()]
-    return pending, pairs
+    step, applied = _applied_states(spark, f"{store}/applied")
+    states = batch_states(deliveries)
+    found = states if applied is None else anti_join_checked(states, applied, ["batch_id", "cutoff", "rows", "hash"])
+    return [tuple(r) for r in found.collect()], step
 
 
 def _listed_folders(spark: SparkSession, store: str) -> tuple[int, dict]:
@@ -125,17 +137,19 @@ def merge_deliveries(spark: SparkSession, store: str, rows: DataFrame) -> None:
 
 
 def delivery_upsert(spark: SparkSession, store: str, deliveries: DataFrame) -> DataFrame:
-    """Apply every batch not yet applied and return the current table.
+    """Apply every batch not yet applied as it is now and return the current table.
 
     Pending batches are merged in one job; because the kept row per grain is a
-    maximum, this equals merging them one by one in ascending batch_id order.
-    Applied batch ids are recorded after the merge, so a stop before that point
-    only means the batches are merged again, which changes nothing.
+    maximum, this equals merging them one by one in ascending batch_id order, and
+    a batch that has grown since can be merged again whole.  Applied states are
+    recorded after the merge, so a stop before that point only means the batches
+    are merged again, which changes nothing.
     """
-    pending, pairs = _pending(spark, store, deliveries)
-    if pairs:
-        merge_deliveries(spark, store, pending)
-        _record_batches(spark, sorted({b for b, _ in pairs}), f"{store}/applied")
+    states, step = _pending(spark, store, deliveries)
+    if states:
+        keys = spark.createDataFrame([s[:2] for s in states], "batch_id bigint, cutoff date")
+        merge_deliveries(spark, store, semi_join_checked(deliveries, keys, ["batch_id", "cutoff"]))
+        _record_batches(spark, states, step, f"{store}/applied")
     return current_deliveries(spark, store, deliveries)
 
 
@@ -148,20 +162,20 @@ def delivery_upsert_job(spark: SparkSession, root: str, store: str | None = None
 
 
 def refresh_snapshot_partitions(spark: SparkSession, store: str, deliveries: DataFrame, runs: DataFrame) -> DataFrame:
-    """Rebuild only the grid cutoffs that batches not yet applied touch, replacing those partitions whole.
+    """Rebuild only the grid cutoffs that new or grown batches touch, replacing those partitions whole.
 
-    The pending (batch, cutoff) pairs are gathered once; the touched cutoffs, a
+    The pending batches and cutoffs are gathered once; the touched cutoffs, a
     subset of the run grid's dates, filter the rebuild, which then reads every
     row of just those cutoffs (a pushed-down filter on the delivery table).
     """
-    _, pairs = _pending(spark, store, deliveries)
+    states, step = _pending(spark, store, deliveries)
     grid = {r.cutoff for r in grid_cutoffs(runs).collect()}
-    touched = sorted({c for _, c in pairs if c in grid})
+    touched = sorted({s[1] for s in states} & grid)
     if touched:
         rebuilt = wide_snapshot(deliveries.where(F.col("cutoff").isin(touched)), by_range=True)
         write_partitioned_by_cutoff(rebuilt, f"{store}/wide")
-    if pairs:
-        _record_batches(spark, sorted({b for b, _ in pairs}), f"{store}/applied")
+    if states:
+        _record_batches(spark, states, step, f"{store}/applied")
     template = wide_snapshot(deliveries.limit(0))
     if not path_exists(spark, f"{store}/wide"):
         return template

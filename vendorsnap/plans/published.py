@@ -36,7 +36,7 @@ def extract_ingest_job(spark: SparkSession, root: str, out: str | None = None) -
 
     path = out or fresh_dir(spark, "extract_ingest")
     # Lines are split once and stored; rows and quarantine both read that copy.
-    bound = X.bind_split(materialize(X.split_lines(_lines(spark, root))))
+    bound = X.bind_split(materialize(X.split_lines(_lines(spark, root))), headless=True)
     # One extract run (index, cutoff) is bounded by its index's membership, so each
     # run's rows go to one task and every partition folder gets one file.
     rows = X.ingest_bound(bound.where("well_formed")).repartition("index_symbol", "cutoff")

@@ -63,13 +63,16 @@ def pages_of(split: DataFrame) -> DataFrame:
     return split.where(F.col("line_no") == 0).select("file_name", "index_symbol", "cutoff", F.col("fields").alias("header"))
 
 
-def bind_split(split: DataFrame) -> DataFrame:
-    """Data lines of split lines joined with their page's header, with a well_formed flag."""
+def bind_split(split: DataFrame, headless: bool = False) -> DataFrame:
+    """Data lines of split lines joined with their page's header, with a well_formed flag.
+
+    Lines of a page without a header are left out, or with `headless` kept as not well formed.
+    """
     headers = split.where(F.col("line_no") == 0).select("file_name", F.col("fields").alias("header"))
     return (
         split.where(F.col("line_no") > 0)
-        .join(headers, "file_name")
-        .withColumn("well_formed", F.size("fields") == F.size("header"))
+        .join(headers, "file_name", "left" if headless else "inner")
+        .withColumn("well_formed", F.col("header").isNotNull() & (F.size("fields") == F.size("header")))
     )
 
 
@@ -143,22 +146,6 @@ def ingest_bound(bound: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFra
     )
 
 
-def member_lines(extract_lines: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per well-formed data line: file_name, line_no, index_symbol, cutoff, internalId, line."""
-    return (
-        bind_pages(extract_lines)
-        .where("well_formed")
-        .select(
-            "file_name",
-            "line_no",
-            "index_symbol",
-            "cutoff",
-            value_of(spec.published_key).alias("internalId"),
-            "line",
-        )
-    )
-
-
 def _prefixer(prefix: str):
     return lambda x: F.concat(F.lit(prefix), x)
 

@@ -1,12 +1,12 @@
 """Streaming jobs over extract pages as their lines land.
 
 Lines of a page may arrive in any order and mixed with other pages, and a data
-line can only be read with its own page's header.  Every micro-batch is first
-landed in a table partitioned by epoch; a data line is parsed in the epoch in
-which both it and its header are present (the later of the two landing
-epochs), so each line is emitted exactly once.  Outputs of an epoch are
-written to that epoch's partitions with dynamic overwrite, so a batch replayed
-after a restart replaces its own output instead of adding to it.
+line can only be read with its own page's header.  The ingest keeps two small
+states: the headers seen so far, and the lines that still wait for theirs.  A
+data line is parsed in the micro-batch that completes it, so each is emitted once and
+pages that have been read are not read again.  Outputs of an epoch are written to
+that epoch's folder, so a batch replayed after a restart replaces its own
+output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorsnap.plans.reconcile import VERDICT_COLUMNS, reconcile_history
-from vendorsnap.session import fresh_dir, path_exists
+from vendorsnap.plans.snapshot import read_partitioned
+from vendorsnap.session import fresh_dir, materialize, path_exists
 from vendorsnap.sources import extract as X
 from vendorsnap.sources.tables import read_table
 from vendorsnap.streaming.sources import run_available, stream_table
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
+_LINES = "file_name string, line_no bigint, line string"
 
 
 def _write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: list[str] | None = None) -> None:
@@ -39,44 +41,44 @@ def land(batch: DataFrame, landed: str, epoch_id: int) -> None:
     _write_epoch(batch.select(*LINE_COLUMNS), landed, epoch_id)
 
 
-def lines_of_touched_files(spark: SparkSession, landed: str, epoch_id: int) -> DataFrame:
-    """All landed lines (up to this epoch) of the files that this epoch's lines belong to.
+def _stored(spark: SparkSession, path: str, schema: str, epochs: str) -> DataFrame:
+    """Rows of the epochs of a stored table that the condition picks; none before the first is written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, epoch bigint")
+    return spark.read.schema(f"{schema}, epoch bigint").parquet(path).where(epochs)
 
-    Pages are small and a micro-batch touches few of them, so the touched file
-    names are broadcast to filter the landed lines.
-    """
-    all_lines = spark.read.parquet(landed).where(F.col("epoch") <= epoch_id)
-    touched = all_lines.where(F.col("epoch") == epoch_id).select("file_name").distinct()
-    return all_lines.join(F.broadcast(touched), "file_name", "left_semi")
-
-
-def ready_lines(spark: SparkSession, landed: str, epoch_id: int) -> DataFrame:
-    """Lines of touched pages whose line and header are both present and the later of the two
-    arrived in this epoch; headers are always included for binding."""
-    lines = lines_of_touched_files(spark, landed, epoch_id)
-    headers = lines.where(F.col("line_no") == 0).select("file_name", F.col("epoch").alias("header_epoch"))
-    with_header = lines.join(headers, "file_name")
-    emit = with_header.where(
-        (F.col("line_no") == 0) | (F.greatest(F.col("epoch"), F.col("header_epoch")) == F.lit(epoch_id))
-    )
-    return emit.select(*LINE_COLUMNS)
 
+def waiting_lines(spark: SparkSession, store: str, epoch_id: int) -> DataFrame:
+    """Data lines that had landed by the end of an epoch and whose page still had no header."""
+    return _stored(spark, f"{store}/waiting", _LINES, f"epoch = {epoch_id}").select(*LINE_COLUMNS)
 
-def ingest_stream(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
-    """Parse lines as they land; parsed rows and malformed lines are appended per epoch."""
 
-    def step(batch: DataFrame, epoch_id: int) -> None:
-        s = batch.sparkSession
-        land(batch, f"{store}/landed", epoch_id)
-        ready = ready_lines(s, f"{store}/landed", epoch_id)
-        _write_epoch(X.ingest(ready), f"{store}/rows", epoch_id)
-        _write_epoch(X.quarantine(ready), f"{store}/quarantine", epoch_id)
+def ingest_lines(batch: DataFrame, store: str, epoch_id: int) -> None:
+    """Parse the lines that a micro-batch completes, and keep its headers and the lines that still wait."""
+    spark = batch.sparkSession
+    # Lines of the batch are used several times, and a stream's source should be read once.
+    batch = materialize(batch.select(*LINE_COLUMNS))
+    new_headers = batch.where("line_no = 0")
+    headers = _stored(spark, f"{store}/headers", _LINES, f"epoch < {epoch_id}").select(*LINE_COLUMNS).unionByName(new_headers)
+    data = materialize(batch.where("line_no > 0").unionByName(waiting_lines(spark, store, epoch_id - 1)))
+    files = data.select("file_name").distinct()
+    # Which of these are broadcast is left to Spark, which measures them.
+    used = headers.join(files, "file_name", "left_semi")
+    ready = materialize(data.join(used.select("file_name"), "file_name", "left_semi").unionByName(used))
+    _write_epoch(X.ingest(ready), f"{store}/rows", epoch_id)
+    _write_epoch(X.quarantine(ready), f"{store}/quarantine", epoch_id)
+    _write_epoch(data.join(used.select("file_name"), "file_name", "left_anti"), f"{store}/waiting", epoch_id)
+    _write_epoch(new_headers, f"{store}/headers", epoch_id)
 
-    run_available(stream.select(*LINE_COLUMNS).writeStream.foreachBatch(step), checkpoint)
-    if not path_exists(spark, f"{store}/rows"):
-        return X.ingest(spark.createDataFrame([], "file_name string, line_no bigint, line string"))
-    rows = spark.read.parquet(f"{store}/rows")
-    return rows.select(*[F.col(c).cast("date") if c == "cutoff" else F.col(c) for c in X.INGEST_COLUMNS])
+
+def ingest_stream(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
+    """Parse lines as they land; parsed rows and malformed lines are appended per epoch.
+
+    Lines of a page whose header never comes stay in `waiting_lines`.
+    """
+    run_available(stream.select(*LINE_COLUMNS).writeStream.foreachBatch(lambda batch, epoch_id: ingest_lines(batch, store, epoch_id)), checkpoint)
+    like = X.ingest(spark.createDataFrame([], _LINES))
+    return read_partitioned(spark, f"{store}/rows", like) if path_exists(spark, f"{store}/rows") else like
 
 
 def extract_stream_ingest_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -114,9 +116,10 @@ def reconcile_stream(
         _write_epoch(verdicts.coalesce(1), f"{store}/verdicts", epoch_id)
 
     run_available(stream.select(*LINE_COLUMNS).writeStream.foreachBatch(step), checkpoint)
+    like = reconcile_history(long_df.limit(0), spark.createDataFrame([], _LINES), runs.limit(0))
     if not path_exists(spark, f"{store}/verdicts"):
-        return reconcile_history(long_df, spark.createDataFrame([], "file_name string, line_no bigint, line string"), runs.limit(0))
-    return latest_verdicts(spark.read.parquet(f"{store}/verdicts"))
+        return like
+    return latest_verdicts(read_partitioned(spark, f"{store}/verdicts", like.withColumn("epoch", F.lit(0).cast("bigint"))))
 
 
 def latest_verdicts(log: DataFrame) -> DataFrame:

@@ -85,9 +85,8 @@ def split_run_lines(extract_lines: DataFrame, runs: DataFrame, materialized: boo
 def inputs_of_runs(long_df: DataFrame, extract_lines: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deliveries and extract lines that the runs need; the cutoffs and paths reach the Parquet scans."""
     keys = sorted((r.index_symbol, r.cutoff) for r in runs.select(*RUN_KEYS).distinct().collect())
-    wanted = F.lit(False)
-    for index, cutoff in keys:
-        wanted = wanted | F.col("file_name").contains(f"universe/{index}/{cutoff:%Y%m%d}/")
+    run = F.regexp_extract("file_name", r"universe/([^/]+/[0-9]{8})/", 1)
+    wanted = run.isin([f"{index}/{cutoff:%Y%m%d}" for index, cutoff in keys])
     return long_df.where(F.col("cutoff").isin(sorted({c for _, c in keys}))), extract_lines.where(wanted)
 
 

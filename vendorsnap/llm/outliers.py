@@ -150,9 +150,13 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def well_formed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with all their columns; an id with any rejected row goes, null ids stay."""
-    rejected = materialize(judge_documents(docs).where("not kept").select("doc_id").distinct())
-    return anti_join_checked(docs, rejected, ["doc_id"])
+    """The documents that the rules keep, with all their columns.
+
+    Rows are judged one by one, also those that repeat an id or have none; a hash of what the verdict depends on stands for each.
+    """
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text", "lang", "source"))
+    rejected = materialize(judge_documents(keyed, id_col="_row_key").where("not kept").select(F.col("doc_id").alias("_row_key")).distinct())
+    return anti_join_checked(keyed, rejected, ["_row_key"]).drop("_row_key")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

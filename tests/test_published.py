@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.helpers import assert_same, norm, rows_of
@@ -317,3 +318,12 @@ def test_equal_rows_of_different_lines_both_stay(spark):
     lines = spark.createDataFrame([("universe/I/20240131/page-0.psv", i, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
     runs = spark.createDataFrame([("I", dt.date(2024, 1, 31), "V")], "index_symbol string, cutoff date, vendor_items string")
     assert published.scan_published(lines, runs, "I", "2024-01-01", "2024-12-31").count() == 2
+
+
+def test_large_runs_are_dealt_to_several_tasks(spark, sf0001):
+    split = extract.split_lines(read_table(spark, sf0001, "extract_lines"))
+    rows = extract.ingest_bound(extract.bind_split(split).where("well_formed"))
+    dealt = published.in_run_buckets(rows, split, bucket_lines=2)
+    assert_same(rows_of(dealt), rows_of(rows), "same rows")
+    tasks = dealt.groupBy("index_symbol", "cutoff").agg(F.countDistinct(F.spark_partition_id()).alias("n")).agg(F.max("n")).first()[0]
+    assert tasks > 1

@@ -37,3 +37,8 @@ def anti_join_checked(big: DataFrame, keys: DataFrame, on: list[str], limit: int
     if _broadcastable(keys, True, limit, None):
         return big.join(F.broadcast(keys), on, "left_anti")
     return big.join(keys, on, "left_anti")
+
+
+def broadcast_checked(side: DataFrame, limit: int) -> DataFrame:
+    """A table to join with, marked to be sent to every task if it has at most `limit` rows."""
+    return F.broadcast(side) if side.count() <= limit else side

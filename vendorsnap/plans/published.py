@@ -13,6 +13,8 @@ from vendorsnap.sources import extract as X
 from vendorsnap.sources.tables import listed_vendor_runs, read_table
 from vendorsnap.spec import DEFAULT_SPEC, LISTED_VENDORS, PUBLISHED_ATTRIBUTES
 
+# Lines of a run that one task writes, about.
+BUCKET_LINES = 200_000
 DEFAULT_INDEX = "XMV1"
 DEFAULT_CUTOFF = "2024-12-31"
 
@@ -30,16 +32,23 @@ def run_lines(lines: DataFrame, index: str, cutoff: str) -> DataFrame:
 # ---- ingest --------------------------------------------------------------------------------------
 
 
+def in_run_buckets(rows: DataFrame, lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame:
+    """Deal rows so that one task writes about `bucket_lines` lines of a run: few files for small runs, many tasks for large ones."""
+    run = ["index_symbol", "cutoff"]
+    sizes = lines.groupBy(*run).agg(F.ceil(F.count("*") / bucket_lines).alias("buckets"))
+    bucket = F.pmod(F.xxhash64("file_name", "line_no"), F.coalesce("buckets", F.lit(1)))
+    return rows.join(sizes, run, "left").withColumn("bucket", bucket).repartition(*run, "bucket").select(*rows.columns)
+
+
 def extract_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse every page; store rows partitioned by index and cutoff and malformed lines in a quarantine."""
     from vendorsnap.sources.delimited import malformed_lines
 
     path = out or fresh_dir(spark, "extract_ingest")
     # Lines are split once and stored; rows and quarantine both read that copy.
-    bound = X.bind_split(materialize(X.split_lines(_lines(spark, root))), headless=True)
-    # One extract run (index, cutoff) is bounded by its index's membership, so each
-    # run's rows go to one task and every partition folder gets one file.
-    rows = X.ingest_bound(bound.where("well_formed")).repartition("index_symbol", "cutoff")
+    split = materialize(X.split_lines(_lines(spark, root)))
+    bound = X.bind_split(split, headless=True)
+    rows = in_run_buckets(X.ingest_bound(bound.where("well_formed")), split)
     rows = rows.select(*X.INGEST_COLUMNS)
     rows.write.mode("overwrite").partitionBy("index_symbol", "cutoff").parquet(f"{path}/rows")
     malformed_lines(bound).write.mode("overwrite").parquet(f"{path}/quarantine")

@@ -32,6 +32,8 @@ from vendorsnap.sources.extract import bind_split, expected_header, header_vendo
 from vendorsnap.sources.tables import listed_vendor_runs, read_table
 from vendorsnap.spec import DEFAULT_SPEC, SnapshotSpec
 
+# Tasks that write the findings of one cutoff.
+FINDING_BUCKETS = 16
 STATUSES = ("match", "mismatch", "only_source", "only_published")
 DEFAULT_INDEX = "XMV1"
 DEFAULT_CUTOFF = "2024-12-31"
@@ -411,11 +413,11 @@ def compare_details_job(
 def write_findings(df: DataFrame, path: str) -> None:
     """Store findings partitioned by cutoff.
 
-    Rows are range-partitioned on (cutoff, entityId) first, so each task covers a
-    contiguous slice of one or two cutoffs: partitions get few files, and a large
-    cutoff is still spread over several tasks.
+    Each cutoff is dealt to a few tasks by entity, so its folder gets few files and a large cutoff is still spread.
+    Unlike ranges, that needs no sample, for which the findings would have to be computed twice.
     """
-    df.repartitionByRange("cutoff", "entityId").write.mode("overwrite").partitionBy("cutoff").parquet(path)
+    bucket = F.pmod(F.xxhash64("entityId"), F.lit(FINDING_BUCKETS))
+    df.repartition("cutoff", bucket).write.mode("overwrite").partitionBy("cutoff").parquet(path)
 
 
 def reconcile_findings_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -92,13 +92,6 @@ def wide_snapshot(long_df: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, by_rang
     return grouped.select("cutoff", spec.key, *wide_columns(spec))
 
 
-def wide_attributes(long_df: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
-    """The attribute columns of the wide snapshot only, without detail lists."""
-    rows = usable_rows(long_df, spec)
-    grouped = rows.groupBy("cutoff", spec.key).agg(*vendor_aggregates(spec, details=False))
-    return grouped.select("cutoff", spec.key, *wide_columns(spec, details=False))
-
-
 def at_cutoff(long_df: DataFrame, cutoff: str | dt.date) -> DataFrame:
     """Rows of one cutoff; the equality reaches the Parquet scan as a pushed filter."""
     return long_df.where(F.col("cutoff") == F.lit(as_date(cutoff)))

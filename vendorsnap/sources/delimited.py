@@ -14,6 +14,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendorsnap.operators.joins import broadcast_checked
+
+# Most headers sent to every task; one takes about a kilobyte.
+SENT_HEADERS = 50_000
+
 # Quoted fields are matched in "unrolled" form with possessive quantifiers: the
 # loop runs once per doubled quote instead of once per character, so very long
 # cells do not exhaust the regular-expression engine's stack.
@@ -48,6 +53,14 @@ def split_delimited(line: Column | str, sep: str = "|") -> Column:
     return F.when(line == "", F.array().cast("array<string>")).otherwise(fields)
 
 
+def headers_of(split: DataFrame) -> DataFrame:
+    """(file_name, header) of split lines, to be joined with the lines.
+
+    Headers are sent to every task behind a count, so the lines of one large file stay spread over tasks.
+    """
+    return broadcast_checked(split.where(F.col("line_no") == 0).select("file_name", F.col("fields").alias("header")), SENT_HEADERS)
+
+
 def bind_to_headers(lines: DataFrame, sep: str) -> DataFrame:
     """Split every line of every file and attach its file's header.
 
@@ -57,7 +70,7 @@ def bind_to_headers(lines: DataFrame, sep: str) -> DataFrame:
     Lines of a file without a header line have a null header and are not well formed.
     """
     split = lines.select("file_name", "line_no", "line", split_delimited("line", sep).alias("fields"))
-    headers = split.where(F.col("line_no") == 0).select("file_name", F.col("fields").alias("header"))
+    headers = headers_of(split)
     data = split.where(F.col("line_no") > 0)
     return data.join(headers, "file_name", "left").withColumn(
         "well_formed", F.col("header").isNotNull() & (F.size("fields") == F.size("header"))

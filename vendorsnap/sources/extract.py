@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendorsnap.sources.delimited import bind_to_headers, cells, malformed_lines, value_of
+from vendorsnap.sources.delimited import bind_to_headers, cells, headers_of, malformed_lines, value_of
 from vendorsnap.spec import DEFAULT_SPEC, PUBLISHED_ATTRIBUTES, SnapshotSpec
 
 _PATH = r"(?:^|/)universe/([^/]+)/([0-9]{8})/[^/]+$"
@@ -68,10 +68,9 @@ def bind_split(split: DataFrame, headless: bool = False) -> DataFrame:
 
     Lines of a page without a header are left out, or with `headless` kept as not well formed.
     """
-    headers = split.where(F.col("line_no") == 0).select("file_name", F.col("fields").alias("header"))
     return (
         split.where(F.col("line_no") > 0)
-        .join(headers, "file_name", "left" if headless else "inner")
+        .join(headers_of(split), "file_name", "left" if headless else "inner")
         .withColumn("well_formed", F.col("header").isNotNull() & (F.size("fields") == F.size("header")))
     )
 

@@ -63,12 +63,6 @@ def cutoff_key(text: str) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
-def run_template(spark: SparkSession, sql_path: Path, cutoff_text: str) -> DataFrame:
-    """Run stored SQL text with every `:cutoff_key` placeholder bound to the cutoff's yyyymmdd integer."""
-    key = cutoff_key(cutoff_text)  # fails on an invalid date before anything is read
-    return spark.sql(sql_path.read_text(), args={"cutoff_key": key})
-
-
 def sql_template_cutoff_job(spark: SparkSession, root: str, cutoff: str = "2024-12-31") -> DataFrame:
     """The stored vendor-rows SQL text run with the cutoff bound as a yyyymmdd parameter."""
     key = cutoff_key(cutoff)

@@ -28,7 +28,7 @@ REMEMBERED_WORDS = 1 << 20
 #: Bytes of new words that a task holds before it passes them on.
 HELD_BYTES = 1 << 23
 #: Words that are encoded in one call.
-ENCODED_WORDS = 1 << 15
+ENCODED_WORDS = 1 << 12
 
 #: Cuts texts, given as offsets and bytes, into words.
 Cutter = Callable[[np.ndarray, np.ndarray], Words]

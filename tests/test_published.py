@@ -320,10 +320,15 @@ def test_equal_rows_of_different_lines_both_stay(spark):
     assert published.scan_published(lines, runs, "I", "2024-01-01", "2024-12-31").count() == 2
 
 
-def test_large_runs_are_dealt_to_several_tasks(spark, sf0001):
-    split = extract.split_lines(read_table(spark, sf0001, "extract_lines"))
+def test_large_runs_are_dealt_to_several_tasks(spark, odd):
+    split = extract.split_lines(read_table(spark, odd, "extract_lines"))
     rows = extract.ingest_bound(extract.bind_split(split).where("well_formed"))
     dealt = published.in_run_buckets(rows, split, bucket_lines=2)
     assert_same(rows_of(dealt), rows_of(rows), "same rows")
-    tasks = dealt.groupBy("index_symbol", "cutoff").agg(F.countDistinct(F.spark_partition_id()).alias("n")).agg(F.max("n")).first()[0]
+    # Adaptive execution would join the tasks of so small a table again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = dealt.withColumn("task", F.spark_partition_id()).groupBy("index_symbol", "cutoff").agg(F.countDistinct("task").alias("n")).agg(F.max("n")).first()[0]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert tasks > 1

@@ -19,6 +19,8 @@ All runs of a grid are handled by one plan keyed by (index_symbol, cutoff):
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,6 +34,8 @@ from vendorsnap.sources.extract import bind_split, expected_header, header_vendo
 from vendorsnap.sources.tables import listed_vendor_runs, read_table
 from vendorsnap.spec import DEFAULT_SPEC, SnapshotSpec
 
+# Runs whose paths are sent to the scan as conditions of their own.
+PUSHED_PATHS = 100
 # Tasks that write the findings of one cutoff.
 FINDING_BUCKETS = 16
 STATUSES = ("match", "mismatch", "only_source", "only_published")
@@ -87,8 +91,12 @@ def split_run_lines(extract_lines: DataFrame, runs: DataFrame, materialized: boo
 def inputs_of_runs(long_df: DataFrame, extract_lines: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deliveries and extract lines that the runs need; the cutoffs and paths reach the Parquet scans."""
     keys = sorted((r.index_symbol, r.cutoff) for r in runs.select(*RUN_KEYS).distinct().collect())
-    run = F.regexp_extract("file_name", r"universe/([^/]+/[0-9]{8})/", 1)
-    wanted = run.isin([f"{index}/{cutoff:%Y%m%d}" for index, cutoff in keys])
+    paths = [f"{index}/{cutoff:%Y%m%d}" for index, cutoff in keys]
+    if len(paths) <= PUSHED_PATHS:
+        wanted = reduce(or_, (F.col("file_name").contains(f"universe/{path}/") for path in paths), F.lit(False))
+    else:
+        # So many conditions would make a very deep expression; one look-up finds the same lines.
+        wanted = F.regexp_extract("file_name", r"universe/([^/]+/[0-9]{8})/", 1).isin(paths)
     return long_df.where(F.col("cutoff").isin(sorted({c for _, c in keys}))), extract_lines.where(wanted)
 
 

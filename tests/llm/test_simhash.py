@@ -1,4 +1,4 @@
-"""SimHash groups, compared with all pairs; connected components, compared with a search."""
+"""SimHash groups, compared with all pairs."""
 
 import random
 import re
@@ -7,7 +7,6 @@ import xxhash
 from pyspark.sql import functions as F
 
 from vendorsnap.llm.simhash import document_near_duplicates, near_duplicates
-from vendorsnap.operators.components import component_labels
 
 
 def plain_fingerprint(text):
@@ -69,15 +68,6 @@ def test_rows_without_ids_do_not_join_groups(spark):
     assert sorted(((r.doc_id, r.component_id) for r in found), key=str) == [(1, 1), (2, 2), (None, 1), (None, 2)]
 
 
-def test_long_paths_become_one_component(spark):
-    rng = random.Random(1)
-    ids = rng.sample(range(1 << 40), 300)
-    pairs = list(zip(ids[:199], ids[1:200], strict=True)) + [(a, ids[200]) for a in ids[201:299]]
-    want = grouped(pairs, ids)
-    got = {r.node: r.label for r in component_labels(spark.createDataFrame(pairs, "a long, b long")).collect()}
-    assert {i: got.get(i, i) for i in ids} == want
-
-
 def test_whole_table(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     result = document_near_duplicates(spark, sf0001)

@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import assert_same, duck, norm
 from vendorsnap.operators import quality
-from vendorsnap.plans import delivery_checks, published
+from vendorsnap.plans import delivery_checks, published, trends
 from vendorsnap.sources import sql
 
 CASES = {
@@ -34,6 +34,9 @@ CASES = {
     "batch_summary": (quality.batch_summary_job, quality.BATCH_SUMMARY_SQL),
     "delivery_manifest_check": (delivery_checks.delivery_manifest_check_job, delivery_checks.DELIVERY_MANIFEST_CHECK_SQL),
     "count_contradictions": (delivery_checks.count_contradictions_job, delivery_checks.COUNT_CONTRADICTIONS_SQL),
+    "count_spikes": (trends.count_spikes_job, trends.COUNT_SPIKES_SQL),
+    "technology_trend": (trends.technology_trend_job, trends.TECHNOLOGY_TREND_SQL),
+    "vendor_disagreements": (trends.vendor_disagreements_job, trends.VENDOR_DISAGREEMENTS_SQL),
 }
 
 

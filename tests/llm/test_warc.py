@@ -3,6 +3,7 @@
 import base64
 import gzip
 import os
+import zlib
 from hashlib import sha1
 
 import pytest
@@ -44,6 +45,26 @@ def test_repeated_rows_missing_ids_and_empty_table(spark, scratch):
     assert assemble_captures(read_records(spark, f"{scratch}-empty")).count() == 0
 
 
+def test_every_record_is_a_gzip_member(spark, scratch):
+    pages = spark.createDataFrame([(i, "http://host/", f"<p>{i % 4}</p>" * i) for i in range(40)], "page_id int, url string, html string").repartition(2)
+    write_captures(pages, scratch)
+    records = 0
+    for name in os.listdir(scratch):
+        if name.endswith(".warc.gz"):
+            with open(f"{scratch}/{name}", "rb") as file:
+                data = file.read()
+            while data:
+                member = zlib.decompressobj(wbits=31)
+                record = member.decompress(data)
+                header, _, block = record.partition(b"\r\n\r\n")
+                size = int(header.rpartition(b"Content-Length: ")[2])
+                assert record.startswith(b"WARC/1.0\r\n") and block[size:] == b"\r\n\r\n"
+                data, records = member.unused_data, records + 1
+    assert records == 3 * 40
+    with pytest.raises(FileExistsError):
+        write_captures(pages, scratch)
+
+
 def made_record(**fields):
     block = fields.pop("block", "")
     lines = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in fields.items())

@@ -29,18 +29,26 @@ def arrow_path(path: str) -> str:
     return path
 
 
+def make_folder(folder: str) -> None:
+    files, path = fs.FileSystem.from_uri(arrow_path(folder))
+    files.create_dir(path, recursive=True)
+
+
 def new_folder(spark, name: str) -> str:
     """Make a new folder below the session's shared storage root."""
     folder = fresh_dir(spark, name)
-    files, path = fs.FileSystem.from_uri(arrow_path(folder))
-    files.create_dir(path, recursive=True)
+    make_folder(folder)
     return folder
 
 
 def put_file(path: str, write) -> None:
-    """Let `write(stream)` fill the file `path`; it appears whole or not at all, so a repeated task does no harm."""
+    """Let `write(stream)` fill the file `path`; it appears whole or not at all, so a repeated task does no harm.
+
+    Spark's readers pass over files that a lost task left unfinished, as their names begin with an underscore.
+    """
     files, inner = fs.FileSystem.from_uri(arrow_path(path))
-    unfinished = f"{inner}.{uuid.uuid4().hex}"
+    folder, _, name = inner.rpartition("/")
+    unfinished = f"{folder}/_{name}.{uuid.uuid4().hex}"
     with files.open_output_stream(unfinished) as stream:
         write(stream)
     files.move(unfinished, inner)

@@ -2,30 +2,38 @@
 
 A capture is a response (or a revisit, which refers to an equal payload), the request and
 metadata.  These are records of their own; WARC-Concurrent-To ties them together, in
-either direction.  Writing and reading go through Spark's text source: a record ends in a
-line feed, and records are cut where `WARC/1.0` begins a line.  So any file system that
-Spark reaches will do, and a task holds one record at a time.  A payload that has this
-line in it is put together again by its Content-Length.
+either direction.
+
+Each task writes one `.warc.gz` file in which every record is a gzip member of its own, so
+that other tools can seek to a record by its offset.  Reading goes through Spark's text
+source, which cuts records where `WARC/1.0` begins a line; a payload that has this line in
+it is put together again by its Content-Length.  Either way a task holds one batch of
+records at a time.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 from collections.abc import Iterator
 from hashlib import sha1
+from itertools import chain
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorsnap.session import fresh_dir, materialize
+from vendorsnap.llm.shared_files import make_folder, put_file
+from vendorsnap.session import fresh_dir, materialize, path_exists
 from vendorsnap.sources.tables import read_table
 
 VERSION = "WARC/1.0\r\n"
 #: For pages without a time of capture.
 NO_DATE = "1970-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
-FILE_RECORDS = 100_000
+#: Higher levels take much longer and save little on single records.
+GZIP_LEVEL = 4
 #: Repeated payloads broadcast to the tasks that write; beyond this the join is shuffled.
 BROADCAST_DIGESTS = 200_000
 
@@ -47,15 +55,39 @@ def _record_id(kind: str, key: Column) -> Column:
 
 
 def _record(kind: Column | str, record_id: Column, block: Column, **fields: Column | str) -> Column:
-    """A whole record without its last line feed; fields that are null are left out."""
+    """A whole record; fields that are null are left out."""
     as_column = lambda x: F.lit(x) if isinstance(x, str) else x
     headers = {"WARC-Type": as_column(kind), "WARC-Record-ID": record_id, **{k.replace("_", "-"): as_column(v) for k, v in fields.items()}}
     lines = [F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit("")) for name, value in headers.items()]
-    return F.concat(F.lit(VERSION), *lines, F.lit("Content-Length: "), F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block, F.lit("\r\n\r"))
+    return F.concat(F.lit(VERSION), *lines, F.lit("Content-Length: "), F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block, F.lit("\r\n\r\n"))
+
+
+def _write_records(records: DataFrame, folder: str) -> None:
+    """Write the texts of the only column to `folder`, one file for each task with rows.
+
+    A file appears whole under the number of its partition, so a repeated task replaces it.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (value.as_buffer() for batch in batches for value in batch.column(0))
+        if (first := next(rows, None)) is None:
+            return
+
+        def fill(stream) -> None:
+            for record in chain([first], rows):
+                stream.write(gzip.compress(record, GZIP_LEVEL, mtime=0))
+
+        put_file(f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz", fill)
+        yield pa.RecordBatch.from_pydict({"files": pa.array([1], pa.int32())})
+
+    if path_exists(records.sparkSession, folder):
+        raise FileExistsError(folder)
+    make_folder(folder)
+    records.mapInArrow(write, "files int").count()
 
 
 def write_captures(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", date: str = NO_DATE) -> None:
-    """Write each page as a response or revisit record with its request and metadata, in gzipped WARC files.
+    """Write each page as a response or revisit record with its request and metadata, in gzipped WARC files of a new folder.
 
     Of pages with equal payloads the one with the largest id is the response and the others are revisits that
     refer to it.  Null html is an empty payload.  The metadata record keeps the page's id.  A null id is smaller
@@ -82,8 +114,7 @@ def write_captures(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     request = _record("request", _record_id("request", F.col("id")), ask, WARC_Date=date, WARC_Target_URI=uri, WARC_Concurrent_To=own, Content_Type="application/http; msgtype=request")
     about = F.coalesce(F.concat(F.lit("page_id: "), F.col("id").cast("string"), F.lit("\r\n")), F.lit(""))
     metadata = _record("metadata", _record_id("metadata", F.col("id")), about, WARC_Date=date, WARC_Target_URI=uri, WARC_Concurrent_To=own, Content_Type="application/warc-fields")
-    records = rows.select(F.explode(F.array(request, response, metadata)))
-    records.write.option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+    _write_records(rows.select(F.explode(F.array(request, response, metadata))), folder)
 
 
 def _fields(lines: bytes) -> list[tuple[str, str]]:

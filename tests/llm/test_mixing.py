@@ -63,6 +63,31 @@ def test_takes_what_targets_ask_for(spark, monkeypatch):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("range_docs", [3, 50, 100_000])
+def test_takes_the_first_documents_in_order_of_their_keys(spark, monkeypatch, range_docs):
+    monkeypatch.setattr(mixing, "RANGE_DOCS", range_docs)
+    docs = made_documents(spark, 700)
+    rows = mixing.sized_documents(docs).collect()
+    sizes = Counter()
+    for r in rows:
+        sizes[r.source] += r.size
+    expected = Counter()
+    for source, target in shared_step_by_step(sizes).items():
+        epochs, rest = divmod(target, sizes[source]) if sizes[source] else (0, 0)
+        total = 0
+        for r in sorted((r for r in rows if r.source == source), key=lambda r: r.key):
+            expected[r.doc_id] = int(epochs) + (rest > 0 and total + r.size / 2 <= rest)
+            total += r.size
+    assert Counter(r.doc_id for r in mixed_documents(docs).collect()) == +expected
+
+
+def test_quality_falls_with_markup_and_repeated_lines(spark):
+    texts = ["a b\nc d", "a b\na b", "a b\na b\na b", "a #\nc d", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    weight = [r.w for r in df.select("i", mixing.text_quality(F.col("text"), mixing.word_count(F.col("text"))).alias("w")).orderBy("i").collect()]
+    assert weight[0] == weight[4] == weight[5] == 1 and 1 > weight[1] > weight[2] > 0 and 1 > weight[3] > 0
+
+
 def test_clean_text_is_taken_sooner(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "a b c").otherwise("a ## b|| c$$").alias("text"), F.when(F.col("id") % 10 < 6, "a").otherwise("b").alias("source"))
     shares = {r.text: r["count"] for r in mixed_documents(docs.where("source = 'b'").unionByName(docs.where("source = 'a'"))).where("source = 'b'").groupBy("text").count().collect()}

@@ -34,9 +34,14 @@ def word_count(text: Column) -> Column:
 
 
 def text_quality(text: Column, size: Column) -> Column:
-    """A weight from 0 to 1 that falls with the number of markup symbols for each word."""
-    symbols = F.coalesce(F.length(text) - F.length(F.translate(text, SYMBOLS, "")), F.lit(0))
-    return (size + 1) / (size + 1 + 4 * symbols)
+    """A weight from 0 to 1 that falls with the markup symbols for each word and with the share of repeated lines.
+
+    It depends on nothing but the text, so a rerun gives exactly the same weight.
+    """
+    text = F.coalesce(text, F.lit(""))
+    symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
+    new_lines = F.length(F.array_join(F.array_distinct(F.split(text, "\n")), "\n"))
+    return (size + 1) / (size + 1 + 4 * symbols) * (new_lines + 1) / (F.length(text) + 1)
 
 
 def sampling_key(doc_id: Column, weight: Column) -> Column:
@@ -72,14 +77,17 @@ def plan_mix(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: i
     budgets = targets.where("rest > 0").select(F.col("source").alias("of_source"), "docs", "rest")
     ranges = F.floor((1 - F.exp(-F.col("key"))) * (1 + F.floor(F.col("docs") / RANGE_DOCS))).alias("range")
     dealt = sized.join(budgets, F.col("source").eqNullSafe(F.col("of_source"))).select("source", "size", "key", "rest", ranges)
-    sums = dealt.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
-    so_far = F.sum("range_size").over(Window.partitionBy("source").orderBy("range")) - F.col("range_size")
-    sums = sums.select(F.col("source").alias("in_source"), F.col("range").alias("in_range"), so_far.alias("before"), "range_size")
-    # Only the range in which the budget ends needs its documents in order.
-    edge = dealt.join(sums, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("range") == F.col("in_range"))).where("before <= rest")
+    sums = dealt.groupBy("source", "range").agg(F.sum("size").alias("range_size"), F.max("key").alias("last_key"), F.max("rest").alias("budget"))
+    before = F.sum("range_size").over(Window.partitionBy("source").orderBy("range")) - F.col("range_size")
+    sums = materialize(sums.withColumn("before", before))
+    ends = F.col("before") + F.col("range_size") > F.col("budget")
+    # Ranges before the end of the budget are taken whole; only the one in which it ends needs its documents in order.
+    last_range = sums.where((F.col("before") <= F.col("budget")) & ends).select(F.col("source").alias("in_source"), F.col("range").alias("in_range"), "before")
+    edge = dealt.join(last_range, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("range") == F.col("in_range")))
     within = F.sum("size").over(Window.partitionBy("source", "range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0))
     # A document is taken if that brings the sum nearer to the budget.
-    last = edge.withColumn("sum", F.col("before") + within).where("sum - size / 2 <= rest").groupBy("source").agg(F.max("key").alias("last_key"))
+    taken = edge.withColumn("sum", F.col("before") + within).where("sum - size / 2 <= rest").select("source", F.col("key").alias("last_key"))
+    last = taken.unionByName(sums.where(~ends).select("source", "last_key")).groupBy("source").agg(F.max("last_key").alias("last_key"))
     last = last.withColumnRenamed("source", "of_source")
     return materialize(targets.join(last, F.col("source").eqNullSafe(F.col("of_source")), "left").select("source", "source_size", "target", "epochs", "last_key"))
 

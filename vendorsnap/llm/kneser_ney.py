@@ -33,6 +33,8 @@ ORDER = 3
 COUNTED_TOKENS = 1 << 21
 #: Entries in one cell of an exchange; Spark handles cells of some kilobytes best.
 CELL_ROWS = 1 << 11
+#: Bytes of text that are scored together: each pass over the model's tables then serves more words.
+SCORED_BYTES = 1 << 22
 
 
 class Discounts(NamedTuple):
@@ -250,7 +252,7 @@ def score(docs: DataFrame, model: NgramModel, keep: list[str | Column], text_col
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, offsets, data in text_slices(batch.column(batch.num_columns - 1)):
+            for low, high, offsets, data in text_slices(batch.column(batch.num_columns - 1), SCORED_BYTES):
                 contexts, tokens, begins = token_contexts(find_words(offsets, data, lower=True), len(model.levels) + 1)
                 word, at = np.unique(np.concatenate(([BEGIN], tokens)), return_inverse=True)
                 seen = model.levels[0].contexts.find(word)[1]["seen"]

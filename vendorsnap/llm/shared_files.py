@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from vendorsnap.session import fresh_dir
 
 U64 = np.uint64
+#: Files of sorted tables that a worker keeps mapped.  Lookups go through all parts of all tables of a model in turn, so
+#: with fewer than these every file would be opened anew for each batch of texts.
+MAPPED_FILES = 1 << 14
 
 #: How Arrow names storage for which Hadoop has names of its own.
 ARROW_NAMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "/dbfs/"}
@@ -97,7 +100,7 @@ class SortedTable(NamedTuple):
         return found, values
 
 
-@lru_cache(maxsize=1024)
+@lru_cache(maxsize=MAPPED_FILES)
 def _columns(path: str, rows: int, types: tuple) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     data, at = map_file(path), 8 * rows
     columns = {}

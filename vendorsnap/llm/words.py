@@ -67,8 +67,8 @@ class Words(NamedTuple):
         return np.diff(self.first)
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a text column into (first row, row after the last, offsets, bytes); null counts as empty."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a text column into (first row, row after the last, offsets, bytes) of about `size` bytes; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()) if pa.types.is_string(column.type) else column, "")
@@ -79,7 +79,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer is not None and data_buffer.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        after = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        after = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         after = min(after, len(column))
         yield row, after, offsets[row:after + 1] - offsets[row], data[offsets[row]:offsets[after]]
         row = after

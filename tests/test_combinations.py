@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from vendorsnap.operators.joins import combinations
 from vendorsnap.plans.alignment import join_outer_many
+from vendorsnap.sources.export import wide_export
+from vendorsnap.spec import LISTED_VENDORS
 
 
 def most_in_a_task(df):
@@ -24,3 +26,15 @@ def test_outer_joins_share_the_rows_without_a_key(spark):
     wide = join_outer_many(frames, "k")
     assert wide.distinct().count() == 40 ** 3
     assert most_in_a_task(wide) < 40 ** 3 / 8
+
+
+def test_wide_export_shares_the_rows_without_a_key(spark):
+    vendor = F.element_at(F.array(*map(F.lit, LISTED_VENDORS)), (F.col("id") % 3 + 1).cast("int"))
+    numbers = ("environment", "environmentWorldClass", "totalPatentsInTechnology", "worldClassPatentsInTechnology", "specialisation")
+    rows = spark.range(120).select(
+        vendor.alias("name"), F.lit(None).cast("string").alias("entityId"), F.lit("x").alias("owner"), F.col("id").alias("totalPatents"),
+        F.lit("t").alias("technologyName"), F.lit("c").alias("technologyCode"), *[F.lit(1.0 if n[0] in "ws" else 1).alias(n) for n in numbers],
+    )
+    wide = wide_export(rows)
+    assert wide.count() == 40 ** 3
+    assert most_in_a_task(wide) < 40 ** 3 / 8

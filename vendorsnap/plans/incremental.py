@@ -31,10 +31,14 @@ def latest_per_grain(rows: DataFrame) -> DataFrame:
     A partial aggregate: every map task keeps one row per grain before the
     shuffle.  Null technologyName is a grain value of its own.
     """
-    others = [c for c in LONG_COLUMNS if c not in ("delivered_at", "batch_id")]
-    order = F.struct(F.col("delivered_at"), F.col("batch_id"), *[F.col(c) for c in others])
-    row = F.struct(*[F.col(c) for c in LONG_COLUMNS])
-    return rows.groupBy(*GRAIN).agg(F.max_by(row, order).alias("row")).select("row.*")
+    others = [c for c in LONG_COLUMNS if c not in ("delivered_at", "batch_id", *GRAIN)]
+    latest = rows.groupBy(*GRAIN).agg(F.max(F.struct("delivered_at", "batch_id", *others)).alias("row"))
+    return latest.select(*[F.col(c) if c in GRAIN else F.col("row")[c].alias(c) for c in LONG_COLUMNS])
+
+
+def latest_in_ranges(rows: DataFrame) -> DataFrame:
+    """`latest_per_grain` with a range of grains in each task: rows are shuffled once, and each task covers few cutoffs."""
+    return latest_per_grain(rows.repartitionByRange(*GRAIN))
 
 
 def batch_states(deliveries: DataFrame) -> DataFrame:
@@ -128,9 +132,8 @@ def merge_deliveries(spark: SparkSession, store: str, rows: DataFrame) -> None:
         return
     number, merges = _listed_folders(spark, store)
     stored = _rows_of_merges(spark, store, {c: merges[c] for c in touched if c in merges}, rows)
-    # After the (map-side combined) reduction, rows are range-partitioned by grain so
-    # that each task covers one or two cutoffs: few files per cutoff partition.
-    latest = latest_per_grain(stored.unionByName(rows.where(keyed))).repartitionByRange("cutoff", "vendor", "entityId")
+    # As each task covers one or two cutoffs, there are few files per cutoff partition.
+    latest = latest_in_ranges(stored.unionByName(rows.where(keyed)))
     write_partitioned_by_cutoff(latest, f"{store}/rows/merge={merge}")
     listed = spark.createDataFrame(list((merges | dict.fromkeys(touched, merge)).items()), "cutoff date, merge string")
     listed.coalesce(1).write.parquet(f"{store}/current/{number + 1:012d}-{merge}")

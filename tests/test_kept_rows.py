@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from vendorsnap.operators.reshape import dedup_first
 from vendorsnap.plans.incremental import latest_in_ranges
 
 
@@ -22,3 +23,10 @@ def test_latest_rows_are_shuffled_once(spark):
     latest = latest_in_ranges(deliveries(spark))
     assert plan_of(latest)[1].count("Exchange ") == 1
     assert sorted((r.entityId, r.owner, r.batch_id) for r in latest.collect()) == [(str(i), "x", 15 + i) for i in range(5)]
+
+
+def test_first_rows_hold_each_column_once(spark):
+    first = dedup_first(deliveries(spark))
+    assert "min_by" not in plan_of(first)[0]
+    assert first.columns == deliveries(spark).columns
+    assert sorted((r.entityId, r.owner, r.batch_id) for r in first.collect()) == [(str(i), None, i) for i in range(5)]

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from vendorsnap.operators.reshape import dedup_first
+from vendorsnap.operators.reshape import dedup_first, first_totals
 from vendorsnap.plans.incremental import latest_in_ranges
+from vendorsnap.plans.trends import vendor_disagreements
 
 
 def deliveries(spark):
@@ -30,3 +31,16 @@ def test_first_rows_hold_each_column_once(spark):
     assert "min_by" not in plan_of(first)[0]
     assert first.columns == deliveries(spark).columns
     assert sorted((r.entityId, r.owner, r.batch_id) for r in first.collect()) == [(str(i), None, i) for i in range(5)]
+
+
+def test_first_totals_are_those_of_the_first_rows(spark):
+    rows = deliveries(spark)
+    twice = rows.union(rows.withColumn("batch_id", F.lit(0)).withColumn("owner", F.lit("y")))
+    columns = ["cutoff", "vendor", "entityId", "owner", "totalPatents", "batch_id", "delivered_at"]
+    found = first_totals(twice)
+    assert found.columns == columns
+    assert sorted(found.collect(), key=str) == sorted(dedup_first(twice).select(columns).collect(), key=str)
+
+
+def test_disagreements_keep_only_owners_and_totals(spark):
+    assert "technologyName" not in plan_of(vendor_disagreements(deliveries(spark), ("v0", "v1")))[0]

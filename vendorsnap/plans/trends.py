@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendorsnap.operators.joins import BROADCAST_KEY_LIMIT, broadcast_checked
-from vendorsnap.operators.reshape import dedup_first
+from vendorsnap.operators.reshape import first_totals
 from vendorsnap.plans.incremental import GRAIN, latest_per_grain
 from vendorsnap.plans.reconcile import split_run_lines
 from vendorsnap.plans.snapshot import at_grid_cutoffs
@@ -119,7 +119,7 @@ def vendor_disagreements(long_df: DataFrame, vendors: tuple[str, ...] = LISTED_V
     total = F.col("totalPatents").cast("string")
     value = lambda attribute, given, compared: F.struct(F.lit(attribute).alias("attribute"), given.alias("value"), compared.alias("compared"))
     values = F.array(value("owner", F.col("owner"), F.lower(F.trim("owner"))), value("totalPatents", total, total))
-    kept = dedup_first(long_df.where(F.col("vendor").isin(*vendors)))
+    kept = first_totals(long_df.where(F.col("vendor").isin(*vendors)))
     rows = kept.select("cutoff", "entityId", "vendor", F.inline(values)).where("compared <> ''")
     found = rows.groupBy("cutoff", "entityId", "attribute").agg(
         F.size(F.collect_set("compared")).cast("long").alias("variants"),

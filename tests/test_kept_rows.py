@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from vendorsnap.operators.quality import attribute_history
 from vendorsnap.operators.reshape import dedup_first, first_totals
 from vendorsnap.plans.incremental import latest_in_ranges
 from vendorsnap.plans.trends import vendor_disagreements
@@ -44,3 +45,8 @@ def test_first_totals_are_those_of_the_first_rows(spark):
 
 def test_disagreements_keep_only_owners_and_totals(spark):
     assert "technologyName" not in plan_of(vendor_disagreements(deliveries(spark), ("v0", "v1")))[0]
+
+
+def test_attribute_history_keeps_only_owners_and_totals(spark):
+    rows = deliveries(spark)
+    assert "technologyName" not in plan_of(attribute_history(rows, rows.select("cutoff"), ("v0", "v1")))[0]

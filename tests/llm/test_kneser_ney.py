@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,16 @@ def test_equals_plain_counters(spark, order):
         assert (r.n_tokens, r.n_known, r.base_score, r.score) == pytest.approx(of(r.text))
 
 
+def test_model_takes_few_bytes_for_each_ngram(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.expovariate(0.001))}" for _ in range(1000)) for _ in range(100)]
+    model = train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    size = sum(f.stat().st_size for level in model.levels for t in level[:2] for f in Path(t.folder.removeprefix("file:")).iterdir())
+    padded = [["<begin>"] * 2 + tokens_of(t) for t in texts]
+    distinct = sum(len({tuple(p[i - n:i]) for p in padded for i in range(3, len(p) + 1)}) for n in (2, 3))
+    assert distinct > 150_000 and size < 12 * distinct
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id int, text string")
     assert {(r.n_tokens, r.n_known, r.score) for r in score(df, train(df.limit(0)), ["doc_id"]).collect()} == {(3, 0, 0.0), (1, 0, 0.0)}
